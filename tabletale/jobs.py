@@ -451,3 +451,21 @@ def verify_migration(spark: SparkSession, folder: str, schema: str = DEFAULT_SCH
     """Settled, failed, pending and dirty items per corpus layer."""
     b = _build(spark, folder, schema)
     return audit.verify_migration(b.corpus(), _read(spark, folder, "index_statuses"), b.options.require_graph)
+
+
+# -- delivery ---------------------------------------------------------------------
+def ingest_payloads(spark: SparkSession, folder: str, schema: str = DEFAULT_SCHEMA, options: Options | None = None) -> DataFrame:
+    """Store requests: definitions and documents 20 per request, memories one each."""
+    from tabletale.operators.delivery import ingest_payloads as _ingest
+
+    return _ingest(_build(spark, folder, schema, options)).select(
+        "phase", "table_name", "request_no", "request_type", "ids", "payload"
+    )
+
+
+def resume_delivery(spark: SparkSession, folder: str, schema: str = DEFAULT_SCHEMA) -> DataFrame:
+    """Corpus items that no earlier receipt accepted, with their send phase."""
+    from tabletale.operators.delivery import resume_plan
+
+    b = _build(spark, folder, schema)
+    return resume_plan(b.corpus(), _read(spark, folder, "delivery_receipts"))

@@ -19,7 +19,7 @@ from functools import cached_property, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabletale.operators.definitions import definition_documents
+from tabletale.operators.definitions import definition_documents, plan_definitions
 from tabletale.operators.numbering import number_rows
 from tabletale.operators.pack import (
     metadata_map,
@@ -81,6 +81,7 @@ class CorpusBuild:
         self.source = source or TableSource(spark, folder)
         self.catalog = catalog or Catalog.from_folder(spark, folder)
         self._frames: dict[str, DataFrame] = {}
+        self._ordered: dict[str, DataFrame] = {}
 
     # -- planning ---------------------------------------------------------
     @cached_property
@@ -127,7 +128,18 @@ class CorpusBuild:
         return render(plan, self.frame(plan))
 
     def ordered(self, plan: TablePlan) -> DataFrame:
-        return ordered_records(plan, self.rendered(plan), self.options)
+        """Rows numbered in document order (computed once per build).
+
+        Only what later steps read is carried through the numbering: the
+        record key, the line, the event time and the typed sort keys.
+        """
+        if plan.table not in self._ordered:
+            slim = self.rendered(plan).drop("fields", "links", "label")
+            numbered = ordered_records(plan, slim, self.options)
+            self._ordered[plan.table] = numbered.withColumn(
+                "label", F.concat(F.lit(f"{plan.table}/"), F.col("record_key"))
+            )
+        return self._ordered[plan.table]
 
     def packed(self, plan: TablePlan) -> DataFrame:
         return segment_documents(self.ordered(plan), self.options)
@@ -138,7 +150,7 @@ class CorpusBuild:
     def assignments(self, plan: TablePlan) -> DataFrame:
         return pack_assignments(self.packed(plan)).select(F.lit(plan.table).alias("table_name"), "row_no", "doc_index")
 
-    def memories(self, plan: TablePlan) -> DataFrame:
+    def memories(self, plan: TablePlan, keep_sort_keys: bool = False) -> DataFrame:
         """One memory item per row of a memory relation."""
         o = self.options
         r = self.rendered(plan)
@@ -151,11 +163,32 @@ class CorpusBuild:
             F.col("label").alias("entity"),
             F.array(*[F.lit(t) for t in plan.related_tables]).cast("array<string>").alias("related_tables"),
             "record_key",
+            *([c for c in r.columns if c.startswith("_k")] if keep_sort_keys else []),
+            *(["line"] if keep_sort_keys else []),
+        )
+
+    def memories_ranked(self, plan: TablePlan) -> DataFrame:
+        """Memory items with ``row_no``: their rank by primary key."""
+        o = self.options
+        r = self.memory_rank(plan)
+        return r.select(
+            F.concat(F.lit(f"{o.namespace}::{plan.qualified_name}::memory::"), "record_key").alias("id"),
+            F.concat(F.lit(f"{plan.table}:"), "record_key").alias("collection"),
+            F.col("line").alias("text"),
+            metadata_map(plan, o, "memory").alias("metadata"),
+            F.lit("memory").alias("source_layer"),
+            F.col("label").alias("entity"),
+            F.array(*[F.lit(t) for t in plan.related_tables]).cast("array<string>").alias("related_tables"),
+            "record_key",
+            "row_no",
         )
 
     def memory_rank(self, plan: TablePlan) -> DataFrame:
         """Memory rows numbered 1.. by primary key (their send order)."""
-        return number_rows(self.rendered(plan), sort_order(plan), name="row_no")
+        if plan.table not in self._ordered:
+            slim = self.rendered(plan).drop("fields", "links")
+            self._ordered[plan.table] = number_rows(slim, sort_order(plan), name="row_no")
+        return self._ordered[plan.table]
 
     # -- documents ------------------------------------------------------------
     def plan_order(self) -> DataFrame:
@@ -165,6 +198,11 @@ class CorpusBuild:
         )
 
     def definitions(self) -> DataFrame:
+        """Definition documents; text from the plans, row counts from the data."""
+        return plan_definitions(self.plans, self.row_counts(), self.options)
+
+    def catalog_definitions(self) -> DataFrame:
+        """The same documents computed entirely as catalog DataFrame jobs."""
         defs = definition_documents(self.catalog, self.profiles(), self.row_counts(), self.options)
         return defs.join(F.broadcast(self.plan_order()), "table_name")
 

@@ -112,6 +112,14 @@ def table_profiles(catalog: Catalog, options: Options, schema: str | None = None
         "self_referencing",
     )
     children = _ordered_names(one_to_many(catalog), "child_table", "children")
+    incoming = one_to_many(catalog).groupBy(*_KEYS).agg(
+        F.sort_array(F.collect_list(F.struct("position", "child_table", "child_columns"))).alias("_in")
+    ).select(*_KEYS, F.transform("_in", lambda x: x.dropFields("position")).alias("incoming"))
+    from tabletale.plans.relations import many_to_many
+
+    links = many_to_many(catalog).groupBy(*_KEYS).agg(
+        F.sort_array(F.collect_list(F.struct("position", "target_table", "through"))).alias("_m")
+    ).select(*_KEYS, F.transform("_m", lambda x: x.dropFields("position")).alias("many_to_many"))
     layers = classify_tables(catalog, options.memory_tables, options.episode_tables)
     related = related_tables(catalog, options.include, options.skip, schema=schema)
     empty = F.array().cast("array<string>")
@@ -119,6 +127,8 @@ def table_profiles(catalog: Catalog, options: Options, schema: str | None = None
         shapes.join(junction_tables(catalog), _KEYS, "left")
         .join(fk_lists, _KEYS, "left")
         .join(children, _KEYS, "left")
+        .join(incoming, _KEYS, "left")
+        .join(links, _KEYS, "left")
         .join(related, _KEYS, "left")
         .join(layers, _KEYS, "left")
     )
@@ -148,6 +158,12 @@ def table_profiles(catalog: Catalog, options: Options, schema: str | None = None
         "time_column",
         "entity",
         "relkind",
+        F.coalesce(
+            "incoming", F.array().cast("array<struct<child_table:string,child_columns:array<string>>>")
+        ).alias("incoming"),
+        F.coalesce(
+            "many_to_many", F.array().cast("array<struct<target_table:string,through:string>>")
+        ).alias("many_to_many"),
     )
 
 
@@ -198,6 +214,8 @@ class TablePlan:
     position: int
     parents: tuple[str, ...] = field(default=())
     children: tuple[str, ...] = field(default=())
+    incoming: tuple[tuple[str, tuple[str, ...]], ...] = field(default=())
+    many_to_many: tuple[tuple[str, str], ...] = field(default=())
 
     @property
     def qualified_name(self) -> str:
@@ -253,6 +271,8 @@ def plan_schema(catalog: Catalog, options: Options, schema: str) -> list[TablePl
                 position=position,
                 parents=tuple(r.parents),
                 children=tuple(r.children),
+                incoming=tuple((x.child_table, tuple(x.child_columns)) for x in r.incoming),
+                many_to_many=tuple((x.target_table, x.through) for x in r.many_to_many),
             )
         )
     return plans
