@@ -469,3 +469,69 @@ def resume_delivery(spark: SparkSession, folder: str, schema: str = DEFAULT_SCHE
 
     b = _build(spark, folder, schema)
     return resume_plan(b.corpus(), _read(spark, folder, "delivery_receipts"))
+
+
+# -- streaming ----------------------------------------------------------------------
+def _stream_folder(spark: SparkSession, name: str) -> str:
+    import uuid
+
+    from tabletale.session import ensure_checkpoint_dir
+
+    return f"{ensure_checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
+def stream_episode_lines(spark: SparkSession, folder: str, table: str = "purchases", schema: str = DEFAULT_SCHEMA) -> DataFrame:
+    """Stream a table's rows into episode lines until caught up; return the sink."""
+    from tabletale.streaming import jobs as streams
+
+    b = _build(spark, folder, schema)
+    root = _stream_folder(spark, "episode-lines")
+    q = streams.episode_lines(b, table, f"{root}/sink", f"{root}/checkpoint")
+    streams._run(q)
+    return spark.read.parquet(f"{root}/sink")
+
+
+def stream_activity_records(spark: SparkSession, folder: str, table: str = "activity_log", schema: str = DEFAULT_SCHEMA) -> DataFrame:
+    """Stream the activity log, counting copies of each distinct row."""
+    from tabletale.streaming import jobs as streams
+
+    b = _build(spark, folder, schema)
+    root = _stream_folder(spark, "activity")
+    streams._run(streams.activity_records(b, table, f"{root}/sink", f"{root}/checkpoint"))
+    return streams.activity_result(b, table, f"{root}/sink")
+
+
+def stream_status_settlement(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream status polls, keeping each item's chosen latest poll."""
+    from tabletale.streaming import jobs as streams
+
+    from tabletale.sources.tables import TableSource
+
+    polls = TableSource(spark, folder).stream(table="index_statuses")
+    root = _stream_folder(spark, "statuses")
+    streams._run(streams.status_settlement(polls, f"{root}/sink", f"{root}/checkpoint"))
+    return streams.settlement_result(spark, f"{root}/sink")
+
+
+def stream_delivery_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream receipts, dropping repeats, and report the running totals."""
+    from tabletale.streaming import jobs as streams
+
+    from tabletale.sources.tables import TableSource
+
+    receipts = TableSource(spark, folder).stream(table="delivery_receipts")
+    root = _stream_folder(spark, "receipts")
+    streams._run(streams.delivery_totals(receipts, f"{root}/sink", f"{root}/checkpoint"))
+    return streams.totals_result(spark, f"{root}/sink")
+
+
+def stream_episode_documents(spark: SparkSession, folder: str, table: str = "purchases", schema: str = DEFAULT_SCHEMA) -> DataFrame:
+    """Stream a table's rows and keep its episode documents in sync."""
+    from tabletale.streaming import jobs as streams
+
+    b = _build(spark, folder, schema)
+    root = _stream_folder(spark, "episode-documents")
+    streams._run(streams.episode_documents(b, table, f"{root}/out", f"{root}/checkpoint"))
+    return streams.latest_documents(spark, f"{root}/out").select(
+        "id", "filename", "text", "row_from", "row_to", "row_count", "event_start", "event_end", "relations"
+    )

@@ -106,6 +106,21 @@ class TableSource:
         schema = self.declared_schema(plan)
         return self.spark.read.schema(schema).parquet(self.path(plan.table))
 
+    def stream(self, plan: TablePlan | None = None, table: str | None = None, max_files: int = 1) -> DataFrame:
+        """A table's file as a stream source (declared columns for planned tables).
+
+        The file stream lists the folder and keeps only the table's file, so
+        files added later under the same name pattern are picked up too.
+        """
+        name = plan.table if plan is not None else table
+        schema = self.declared_schema(plan) if plan is not None else self.file_schema(name)
+        return (
+            self.spark.readStream.schema(schema)
+            .option("pathGlobFilter", f"{name}.parquet")
+            .option("maxFilesPerTrigger", max_files)
+            .parquet(self.folder)
+        )
+
     def view_name(self, schema: str, table: str) -> str:
         return f"_tt_{self._tag}_{schema}__{table}"
 
