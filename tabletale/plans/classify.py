@@ -164,3 +164,46 @@ def classify_tables(
         F.when(layer == "episode", F.col("time_column")).alias("time_column"),
         F.regexp_replace("table_name", "s$", "").alias("entity"),
     )
+
+
+# Reference SQL (DuckDB) for the default classification.
+_KEPT = "(SELECT * FROM catalog_relations WHERE relkind IN ('r','p','v') AND NOT coalesce(is_partition, false))"
+
+TIME_COLUMNS_SQL = f"""
+    WITH cand AS (
+        SELECT c.schema_name, c.table_name, c.column_name, c.ordinal_position,
+               coalesce(list_position({list(TIME_NAMES)}, lower(c.column_name)), {len(TIME_NAMES) + 1}) AS prio
+        FROM catalog_columns c
+        WHERE c.rel_oid IN (SELECT rel_oid FROM {_KEPT} k) AND lower(c.data_type) IN {TIME_TYPES}
+    )
+    SELECT schema_name, table_name, arg_min(column_name, (prio, ordinal_position)) AS time_column
+    FROM cand GROUP BY schema_name, table_name
+"""
+
+PERSON_TABLES_SQL = f"""
+    WITH pk AS (SELECT rel_oid, any_value(columns) AS pk FROM catalog_constraints WHERE contype = 'p' GROUP BY rel_oid),
+    pc AS (SELECT rel_oid, bool_or(lower(column_name) IN {PERSON_COLUMN_NAMES}) AS has FROM catalog_columns GROUP BY rel_oid)
+    SELECT k.schema_name, k.table_name,
+           lower(k.table_name) IN {PERSON_TABLE_NAMES} OR (coalesce(len(pk.pk), 0) = 1 AND coalesce(pc.has, false)) AS person
+    FROM {_KEPT} k LEFT JOIN pk USING (rel_oid) LEFT JOIN pc USING (rel_oid)
+"""
+
+CLASSIFY_TABLES_SQL = f"""
+    WITH pk AS (SELECT rel_oid, any_value(columns) AS pk FROM catalog_constraints WHERE contype = 'p' GROUP BY rel_oid),
+    person AS ({PERSON_TABLES_SQL}),
+    tc AS ({TIME_COLUMNS_SQL}),
+    base AS (
+        SELECT k.schema_name, k.table_name,
+            CASE WHEN coalesce(len(pk.pk), 0) = 0 THEN 'knowledge'
+                 WHEN k.relkind = 'v' THEN 'knowledge'
+                 WHEN person.person THEN 'memory'
+                 WHEN tc.time_column IS NOT NULL THEN 'episode'
+                 ELSE 'knowledge' END AS layer,
+            tc.time_column
+        FROM {_KEPT} k LEFT JOIN pk USING (rel_oid)
+        LEFT JOIN person USING (schema_name, table_name) LEFT JOIN tc USING (schema_name, table_name)
+    )
+    SELECT schema_name, table_name, layer, CASE WHEN layer = 'episode' THEN time_column END AS time_column,
+           regexp_replace(table_name, 's$', '') AS entity
+    FROM base
+"""

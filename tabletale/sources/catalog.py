@@ -160,3 +160,43 @@ def catalog_foreign_keys(catalog: Catalog) -> DataFrame:
         F.row_number().over(rank).cast("int").alias("position"),
         "con_oid",
     )
+
+
+# Reference SQL (DuckDB) over the catalog tables registered as views.
+KEPT_RELATIONS_SQL = """
+    SELECT * FROM catalog_relations
+    WHERE relkind IN ('r', 'p', 'v') AND NOT coalesce(is_partition, false)
+"""
+
+CATALOG_TABLES_SQL = f"""
+    SELECT schema_name, table_name,
+           CASE WHEN relkind = 'v' THEN 'view' ELSE 'table' END AS kind,
+           comment,
+           CASE WHEN relkind = 'v' THEN trim(view_definition, chr(32) || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)) END
+               AS view_definition,
+           CAST(row_number() OVER (PARTITION BY schema_name ORDER BY relkind, table_name) AS INTEGER) AS position
+    FROM ({KEPT_RELATIONS_SQL}) k
+"""
+
+CATALOG_COLUMNS_SQL = f"""
+    SELECT c.schema_name, c.table_name,
+           CAST(row_number() OVER (PARTITION BY c.rel_oid ORDER BY c.ordinal_position) AS INTEGER) AS ordinal,
+           c.column_name AS name, c.data_type, c.is_nullable = 'YES' AS nullable, c.column_default
+    FROM catalog_columns c WHERE c.rel_oid IN (SELECT rel_oid FROM ({KEPT_RELATIONS_SQL}) k)
+"""
+
+CATALOG_KEYS_SQL = f"""
+    SELECT schema_name, table_name, constraint_name, contype AS key_type, columns, len(columns) > 1 AS composite,
+           CAST(row_number() OVER (PARTITION BY rel_oid ORDER BY con_oid) AS INTEGER) AS position
+    FROM catalog_constraints
+    WHERE contype IN ('p', 'u') AND rel_oid IN (SELECT rel_oid FROM ({KEPT_RELATIONS_SQL}) k)
+"""
+
+CATALOG_FOREIGN_KEYS_SQL = f"""
+    SELECT schema_name, table_name, constraint_name, columns, target_schema, target_table, target_columns,
+           CASE confdeltype WHEN 'a' THEN 'NO ACTION' WHEN 'r' THEN 'RESTRICT' WHEN 'c' THEN 'CASCADE'
+                            WHEN 'n' THEN 'SET NULL' WHEN 'd' THEN 'SET DEFAULT' ELSE 'NO ACTION' END AS on_delete,
+           CAST(row_number() OVER (PARTITION BY rel_oid ORDER BY con_oid) AS INTEGER) AS position
+    FROM catalog_constraints
+    WHERE contype = 'f' AND rel_oid IN (SELECT rel_oid FROM ({KEPT_RELATIONS_SQL}) k)
+"""

@@ -176,3 +176,14 @@ def row_counts(source: TableSource, plans: list[TablePlan]) -> DataFrame:
     return names.join(counts, "qualified_name", "left").select(
         "qualified_name", F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("row_count")
     )
+
+
+# Reference SQL (DuckDB) for the shop view, tables registered under their names.
+PURCHASE_SUMMARY_SQL = """
+    SELECT p.purchase_id, a.full_name AS buyer, p.status, count(l.product_id) AS line_count,
+           COALESCE(sum(l.quantity::bigint * l.unit_cents), 0::bigint) AS total_cents
+    FROM purchases p
+    JOIN accounts a ON a.account_id = p.account_id
+    LEFT JOIN purchase_lines l ON l.purchase_id = p.purchase_id
+    GROUP BY p.purchase_id, a.full_name, p.status
+"""
