@@ -9,6 +9,8 @@ jobs cover every schema in the catalog.
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +26,9 @@ from tabletale.sources import catalog as cat
 
 DEFAULT_SCHEMA = "shop"
 
+# Reference SQL (DuckDB) of the flagship job, kept beside this module.
+EPISODE_DOCUMENTS_SQL = (Path(__file__).with_name("episode_documents.sql")).read_text()
+
 
 def _catalog(spark: SparkSession, folder: str) -> cat.Catalog:
     return cat.Catalog.from_folder(spark, folder)
