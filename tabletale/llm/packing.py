@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +15,9 @@ from tokenizers import Tokenizer
 from tabletale.llm.common import map_texts, stage
 
 #: Distinct words whose tokens a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 1_200_000
+#: Words of letters that are encoded as one text.
+ENCODED_AT_ONCE = 50
 
 
 class WordTokens:
@@ -27,6 +30,9 @@ class WordTokens:
 
     def __init__(self, path: str) -> None:
         self.tokenizer = Tokenizer.from_file(path)
+        vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
+        self.ending = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ending[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         self._forget()
 
     def _forget(self) -> None:
@@ -35,25 +41,42 @@ class WordTokens:
         self.ids = np.zeros(0, np.uint32)
 
     def _learn(self, words: list[bytes]) -> None:
-        for word in words:
+        plain = [w for w in words if w.decode().isalpha()]
+        other = [w for w in words if not w.decode().isalpha()]
+        for word in plain + other:
             self.places[word] = len(self.places)
-        encoded = self.tokenizer.encode([w.decode() for w in words], is_pretokenized=True, add_special_tokens=False)
-        sizes = np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(words))
+        if plain:
+            # A word of letters ends with the only one of its tokens that ends a word.
+            groups = [b" ".join(plain[i : i + ENCODED_AT_ONCE]).decode() for i in range(0, len(plain), ENCODED_AT_ONCE)]
+            ids = np.concatenate([np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(groups, add_special_tokens=False)])
+            ends = np.flatnonzero(self.ending[ids]) + 1
+            self._keep(ids, np.diff(ends, prepend=0), len(plain))
+        if other:
+            encoded = self.tokenizer.encode([w.decode() for w in other], is_pretokenized=True, add_special_tokens=False)
+            self._keep(np.array(encoded.ids, np.uint32), np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(other)), len(other))
+
+    def _keep(self, ids: np.ndarray, sizes: np.ndarray, words: int) -> None:
+        if sizes.size != words or sizes.sum() != ids.size:
+            raise ValueError("the tokenizer does not encode word by word")
         self.starts = np.concatenate([self.starts, self.ids.size + np.cumsum(sizes) - sizes])
         self.sizes = np.concatenate([self.sizes, sizes])
-        self.ids = np.concatenate([self.ids, np.array(encoded.ids, np.uint32)])
+        self.ids = np.concatenate([self.ids, ids])
 
     def encode(self, texts: list[bytes | None], end: int) -> list[np.ndarray]:
         """The ids of each text (null: empty), then ``end``."""
         if len(self.places) > REMEMBERED_WORDS:
             self._forget()
-        split = [t.split() if t else [] for t in texts]
-        new = set().union(*split).difference(self.places)
+        # Lower case does not change the ids, but the names of special tokens have a case.
+        split = [(t if b"<|" in t else t.lower()).split() if t else [] for t in texts]
+        found = [np.fromiter(map(self.places.get, words, repeat(-1)), np.int64, len(words)) for words in split]
+        unknown = [np.flatnonzero(at < 0).tolist() for at in found]
+        new = {words[i] for words, places in zip(split, unknown, strict=True) for i in places}
         if new:
             self._learn(list(new))
         out = []
-        for words in split:
-            at = np.fromiter(map(self.places.__getitem__, words), np.int64, len(words))
+        for words, at, places in zip(split, found, unknown, strict=True):
+            if places:
+                at[places] = [self.places[words[i]] for i in places]
             sizes = self.sizes[at]
             ends = np.cumsum(sizes)
             total = int(ends[-1]) if ends.size else 0
