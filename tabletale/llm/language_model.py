@@ -16,8 +16,8 @@ from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType, Struc
 from tabletale.llm.common import in_training_fold, map_texts, plain_words, stage
 
 #: The commonest words are classes of their own; every other word shares a class with words of like ending.
-OWN_CLASSES = 80
-ENDING_CLASSES = 48
+OWN_CLASSES = 64
+ENDING_CLASSES = 32
 CLASSES = OWN_CLASSES + ENDING_CLASSES
 #: Words whose counts every worker holds; the counts of rarer ones are joined.
 COMMON_WORDS = 100_000
@@ -165,7 +165,8 @@ def train_model(documents: DataFrame, text: str = "text") -> tuple[LanguageModel
     """
     counts = stage(word_counts(documents, text))
     tokens, types = counts.agg(F.sum("n"), F.count("*")).first()
-    common = [(r["word"].encode(), r["ending"], r["n"]) for r in counts.where("word != ''").orderBy(F.desc("n"), "word").limit(COMMON_WORDS - 1).collect()]
+    top = counts.where("word != ''").orderBy(F.desc("n"), "word").limit(COMMON_WORDS - 1).toArrow()
+    common = list(zip(top["word"].cast(pa.binary()).to_pylist(), top["ending"].to_pylist(), top["n"].to_pylist(), strict=True))
     ends = counts.where("word = ''").agg(F.sum("n")).first()[0] or 0
     common = [(END, 0, ends), *common]
     classes = np.array([i if i < OWN_CLASSES else ending for i, (_, ending, _) in enumerate(common)], np.int64)
@@ -180,8 +181,8 @@ def train_model(documents: DataFrame, text: str = "text") -> tuple[LanguageModel
     for k in range(OWN_CLASSES, CLASSES):
         n, kinds = sums.get(k, (0, 0))
         class_counts[k] = n + SMOOTHING * (max(kinds, 0) + 1)
-    triples = class_triples(documents, own, text).toPandas()
-    cells, n = triples["cell"].to_numpy(np.int64), triples["n"].to_numpy(np.float64)
+    triples = class_triples(documents, own, text).toArrow()
+    cells, n = triples["cell"].to_numpy(), triples["n"].to_numpy().astype(np.float64)
     table = train_classes(cells, n) if cells.size else np.full((CLASSES**2, CLASSES), -np.log10(CLASSES), np.float32)
     places = {w: i for i, (w, _, _) in enumerate(common)}
     return LanguageModel(places, classes, np.log10(smoothed), np.log10(class_counts), table, tokens or 0, types or 0), counts

@@ -38,7 +38,7 @@ def text_measures(documents: DataFrame, text: str = "text") -> DataFrame:
     rest = F.struct(*[F.col(f"`{c}`") for c in documents.columns if c != text]).alias("row")
     words = documents.select(rest, value.alias("body"), F.filter(F.split(value, _SPLIT), lambda w: w != "").alias("words"))
     lines = F.filter(F.split("body", "\n"), lambda x: F.translate(x, _SPACE, "") != "")
-    window = lambda i: F.struct(F.xxhash64(F.get("words", i), F.get("words", i + 1), F.get("words", i + 2)).alias("mark"), i.alias("at"))
+    window = lambda i: F.xxhash64(F.get("words", i), F.get("words", i + 1), F.get("words", i + 2))
     counted = words.select(
         "row",
         F.size("words").cast("long").alias("n_words"),
@@ -47,8 +47,12 @@ def text_measures(documents: DataFrame, text: str = "text") -> DataFrame:
         without(F.col("body"), "ABCDEFGHIJKLMNOPQRSTUVWXYZ").cast("long").alias("n_capitals"),
         without(F.col("body"), "!").cast("long").alias("n_exclamations"),
         lines.alias("lines"),
-        F.when(F.size("words") > 3, F.array_sort(F.transform(F.sequence(F.lit(0), F.size("words") - 3), window))).alias("windows"),
+        F.when(F.size("words") > 3, F.transform(F.sequence(F.lit(0), F.size("words") - 3), window)).alias("marks"),
     )
+    # Most texts repeat no window; only the others need theirs sorted.
+    repeats = F.size(F.array_distinct("marks")) < F.size("marks")
+    ordered = F.array_sort(F.transform("marks", lambda mark, i: F.struct(mark.alias("mark"), i.alias("at"))))
+    counted = counted.withColumn("windows", F.when(repeats, ordered))
     same = lambda a, b: F.coalesce(a["mark"] == b["mark"], F.lit(False))
     twice = F.filter("windows", lambda w, i: same(w, F.get("windows", i + 1)) | ((i > 0) & same(w, F.get("windows", F.greatest(i - 1, F.lit(0))))))
     placed = counted.withColumn("places", F.array_sort(F.transform(twice, lambda w: w["at"])))
