@@ -20,6 +20,7 @@ from tabletale.operators.corpus import CorpusBuild, union_all
 from tabletale.operators.definitions import column_descriptions as _column_descriptions
 from tabletale.operators.definitions import relationship_descriptions as _relationship_descriptions
 from tabletale.operators.render import render
+from tabletale.operators.snapshot import assert_unique_ids
 from tabletale.options import Options
 from tabletale.plans import classify, profiles, relations
 from tabletale.sources import catalog as cat
@@ -324,9 +325,10 @@ def definition_documents(spark: SparkSession, folder: str, schema: str = DEFAULT
 
 
 def build_corpus(spark: SparkSession, folder: str, schema: str = DEFAULT_SCHEMA, options: Options | None = None) -> DataFrame:
-    """The whole corpus: definitions, record documents and memories."""
-    b = _build(spark, folder, schema, options)
-    return b.corpus().select("id", "item_kind", "source_layer", "table_name", "name", "text", "relations")
+    """The whole corpus: definitions, record documents and memories; repeated ids are an error."""
+    corpus = _build(spark, folder, schema, options).corpus()
+    assert_unique_ids(corpus)
+    return corpus.select("id", "item_kind", "source_layer", "table_name", "name", "text", "relations")
 
 
 def document_edges(spark: SparkSession, folder: str, schema: str = DEFAULT_SCHEMA) -> DataFrame:
@@ -477,7 +479,10 @@ def resume_delivery(spark: SparkSession, folder: str, schema: str = DEFAULT_SCHE
 
 
 # -- streaming ----------------------------------------------------------------------
-def _stream_folder(spark: SparkSession, name: str) -> str:
+def _stream_folder(spark: SparkSession, name: str, root: str | None) -> str:
+    """Where a stream keeps its progress, state and results: ``root``, or a new folder of its own."""
+    if root:
+        return root.rstrip("/")
     import uuid
 
     from tabletale.session import ensure_checkpoint_dir
@@ -485,57 +490,72 @@ def _stream_folder(spark: SparkSession, name: str) -> str:
     return f"{ensure_checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
-def stream_episode_lines(spark: SparkSession, folder: str, table: str = "purchases", schema: str = DEFAULT_SCHEMA) -> DataFrame:
-    """Stream a table's rows into episode lines until caught up; return the sink."""
+def stream_episode_lines(spark: SparkSession, folder: str, table: str = "purchases", schema: str = DEFAULT_SCHEMA, root: str | None = None) -> DataFrame:
+    """Stream a table's rows into episode lines until caught up; return the sink.
+
+    A later call with the same ``root`` goes on where this one stopped.
+    """
     from tabletale.streaming import jobs as streams
 
     b = _build(spark, folder, schema)
-    root = _stream_folder(spark, "episode-lines")
+    root = _stream_folder(spark, "episode-lines", root)
     q = streams.episode_lines(b, table, f"{root}/sink", f"{root}/checkpoint")
     streams._run(q)
     return spark.read.parquet(f"{root}/sink")
 
 
-def stream_activity_records(spark: SparkSession, folder: str, table: str = "activity_log", schema: str = DEFAULT_SCHEMA) -> DataFrame:
-    """Stream the activity log, counting copies of each distinct row."""
+def stream_activity_records(spark: SparkSession, folder: str, table: str = "activity_log", schema: str = DEFAULT_SCHEMA, root: str | None = None) -> DataFrame:
+    """Stream the activity log, counting copies of each distinct row.
+
+    A later call with the same ``root`` goes on where this one stopped.
+    """
     from tabletale.streaming import jobs as streams
 
     b = _build(spark, folder, schema)
-    root = _stream_folder(spark, "activity")
+    root = _stream_folder(spark, "activity", root)
     streams._run(streams.activity_records(b, table, f"{root}/sink", f"{root}/checkpoint"))
     return streams.activity_result(b, table, f"{root}/sink")
 
 
-def stream_status_settlement(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream status polls, keeping each item's chosen latest poll."""
+def stream_status_settlement(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Stream status polls, keeping each item's chosen latest poll.
+
+    A later call with the same ``root`` goes on where this one stopped.
+    """
     from tabletale.streaming import jobs as streams
 
     from tabletale.sources.tables import TableSource
 
     polls = TableSource(spark, folder).stream(table="index_statuses")
-    root = _stream_folder(spark, "statuses")
+    root = _stream_folder(spark, "statuses", root)
     streams._run(streams.status_settlement(polls, f"{root}/sink", f"{root}/checkpoint"))
     return streams.settlement_result(spark, f"{root}/sink")
 
 
-def stream_delivery_totals(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream receipts, dropping repeats, and report the running totals."""
+def stream_delivery_totals(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Stream receipts, dropping repeats, and report the running totals.
+
+    A later call with the same ``root`` goes on where this one stopped.
+    """
     from tabletale.streaming import jobs as streams
 
     from tabletale.sources.tables import TableSource
 
     receipts = TableSource(spark, folder).stream(table="delivery_receipts")
-    root = _stream_folder(spark, "receipts")
+    root = _stream_folder(spark, "receipts", root)
     streams._run(streams.delivery_totals(receipts, f"{root}/sink", f"{root}/checkpoint"))
     return streams.totals_result(spark, f"{root}/sink")
 
 
-def stream_episode_documents(spark: SparkSession, folder: str, table: str = "purchases", schema: str = DEFAULT_SCHEMA) -> DataFrame:
-    """Stream a table's rows and keep its episode documents in sync."""
+def stream_episode_documents(spark: SparkSession, folder: str, table: str = "purchases", schema: str = DEFAULT_SCHEMA, root: str | None = None) -> DataFrame:
+    """Stream a table's rows and keep its episode documents in sync.
+
+    A later call with the same ``root`` goes on where this one stopped.
+    """
     from tabletale.streaming import jobs as streams
 
     b = _build(spark, folder, schema)
-    root = _stream_folder(spark, "episode-documents")
+    root = _stream_folder(spark, "episode-documents", root)
     streams._run(streams.episode_documents(b, table, f"{root}/out", f"{root}/checkpoint"))
     return streams.latest_documents(spark, f"{root}/out").select(
         "id", "filename", "text", "row_from", "row_to", "row_count", "event_start", "event_end", "relations"

@@ -19,7 +19,7 @@ from functools import cached_property, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabletale.operators.definitions import definition_documents, plan_definitions
+from tabletale.operators.definitions import definition_documents
 from tabletale.operators.numbering import number_rows
 from tabletale.operators.pack import (
     metadata_map,
@@ -94,9 +94,16 @@ class CorpusBuild:
         """
         key = (id(self.spark), self.folder, self.schema, self.options, _fingerprint(self.catalog))
         if key not in _PLAN_CACHE:
-            _PLAN_CACHE[key] = plan_schema(self.catalog, self.options, self.schema)
+            _PLAN_CACHE[key] = plan_schema(self.catalog.around(self.schema), self.options, self.schema)
         return _PLAN_CACHE[key]
 
+    @cached_property
+    def every_plan(self) -> list[TablePlan]:
+        """All relations of the schema: views and key checks may need those that are not selected."""
+        if not self.options.include and not self.options.skip:
+            return self.plans
+        return plan_schema(self.catalog.around(self.schema), self.options.with_(include=(), skip=()), self.schema)
+
     def plan(self, table: str) -> TablePlan:
         for p in self.plans:
             if p.table == table:
@@ -116,12 +123,12 @@ class CorpusBuild:
         return table_profiles(self.catalog, self.options, schema=self.schema)
 
     def row_counts(self) -> DataFrame:
-        return row_counts(self.source, self.plans)
+        return row_counts(self.source, self.plans, self.every_plan)
 
     # -- rows ---------------------------------------------------------------
     def frame(self, plan: TablePlan) -> DataFrame:
         if plan.table not in self._frames:
-            self._frames[plan.table] = self.source.frame(plan, self.plans)
+            self._frames[plan.table] = self.source.frame(plan, self.every_plan)
         return self._frames[plan.table]
 
     def rendered(self, plan: TablePlan) -> DataFrame:
@@ -150,7 +157,7 @@ class CorpusBuild:
     def assignments(self, plan: TablePlan) -> DataFrame:
         return pack_assignments(self.packed(plan)).select(F.lit(plan.table).alias("table_name"), "row_no", "doc_index")
 
-    def memories(self, plan: TablePlan, keep_sort_keys: bool = False) -> DataFrame:
+    def memories(self, plan: TablePlan) -> DataFrame:
         """One memory item per row of a memory relation."""
         o = self.options
         r = self.rendered(plan)
@@ -163,8 +170,6 @@ class CorpusBuild:
             F.col("label").alias("entity"),
             F.array(*[F.lit(t) for t in plan.related_tables]).cast("array<string>").alias("related_tables"),
             "record_key",
-            *([c for c in r.columns if c.startswith("_k")] if keep_sort_keys else []),
-            *(["line"] if keep_sort_keys else []),
         )
 
     def memories_ranked(self, plan: TablePlan) -> DataFrame:
@@ -198,12 +203,10 @@ class CorpusBuild:
         )
 
     def definitions(self) -> DataFrame:
-        """Definition documents; text from the plans, row counts from the data."""
-        return plan_definitions(self.plans, self.row_counts(), self.options)
-
-    def catalog_definitions(self) -> DataFrame:
-        """The same documents computed entirely as catalog DataFrame jobs."""
-        defs = definition_documents(self.catalog, self.profiles(), self.row_counts(), self.options)
+        """Definition documents of the selected relations, from the catalog and the row counts."""
+        catalog = self.catalog.around(self.schema)
+        profiles = table_profiles(catalog, self.options, schema=self.schema)
+        defs = definition_documents(catalog, profiles, self.row_counts(), self.options)
         return defs.join(F.broadcast(self.plan_order()), "table_name")
 
     def all_documents(self) -> DataFrame:

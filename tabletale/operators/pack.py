@@ -47,12 +47,20 @@ def _document_starts(items: Column, budget: int) -> Column:
     return F.aggregate(items, init, step, lambda acc: acc["starts"])
 
 
+def _document_offsets(numbered: DataFrame, options: Options) -> DataFrame:
+    """How many documents come before each ``segment``, from the lines' sizes alone."""
+    cost = F.struct("row_no", (F.octet_length("line") + 1).cast("long").alias("cost"))
+    sizes = numbered.select("segment", cost.alias("item")).groupBy("segment").agg(F.sort_array(F.collect_list("item")).alias("items"))
+    counts = sizes.select("segment", F.size(_document_starts(F.col("items"), options.budget_bytes)).cast("long").alias("n_docs"))
+    return block_prefix_sum(counts, "segment", "n_docs", "doc_offset").drop("n_docs")
+
+
 def segment_documents(numbered: DataFrame, options: Options) -> DataFrame:
     """One row per document: its index, row range, lines, times and body bytes.
 
     ``numbered`` holds one relation's rows with ``row_no``, ``segment``,
-    ``line`` and ``event_time``. The only shuffle is by segment; each group
-    holds at most ``batch_size`` lines.
+    ``line`` and ``event_time``. The lines are shuffled once, by segment; each
+    group holds at most ``batch_size`` lines.
     """
     items = numbered.select(
         "segment",
@@ -65,8 +73,7 @@ def segment_documents(numbered: DataFrame, options: Options) -> DataFrame:
     )
     segments = items.groupBy("segment").agg(F.sort_array(F.collect_list("item")).alias("items"))
     segments = segments.withColumn("starts", _document_starts(F.col("items"), options.budget_bytes))
-    segments = segments.withColumn("n_docs", F.size("starts").cast("long"))
-    segments = block_prefix_sum(segments, "segment", "n_docs", "doc_offset")
+    segments = segments.join(_document_offsets(numbered, options), "segment")
     docs = segments.select(
         "segment",
         "doc_offset",

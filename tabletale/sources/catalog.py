@@ -55,6 +55,18 @@ class Catalog:
         frames = [spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet") for name in CATALOG_TABLES]
         return cls(*frames)
 
+    def around(self, schema: str) -> "Catalog":
+        """The rows that describe one schema: its relations, and those that its foreign keys join it to."""
+        links = self.constraints.filter((F.col("schema_name") == schema) | (F.col("target_schema") == schema))
+        ids = (
+            self.relations.filter(F.col("schema_name") == schema)
+            .select("rel_oid")
+            .unionByName(links.select("rel_oid"))
+            .unionByName(links.filter("target_rel_oid is not null").select(F.col("target_rel_oid").alias("rel_oid")))
+            .distinct()
+        )
+        return Catalog(*[t.join(ids, "rel_oid", "left_semi") for t in (self.relations, self.columns, self.constraints)])
+
     def kept_relations(self) -> DataFrame:
         """Tables, partitioned parents and views; no partitions, no others."""
         r = self.relations

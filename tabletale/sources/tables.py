@@ -107,19 +107,15 @@ class TableSource:
         return self.spark.read.schema(schema).parquet(self.path(plan.table))
 
     def stream(self, plan: TablePlan | None = None, table: str | None = None, max_files: int = 1) -> DataFrame:
-        """A table's file as a stream source (declared columns for planned tables).
+        """A table as a stream source (declared columns for planned tables).
 
-        The file stream lists the folder and keeps only the table's file, so
-        files added later under the same name pattern are picked up too.
+        The table is a file or a folder of part files; files that are added
+        to the folder later are picked up too.
         """
         name = plan.table if plan is not None else table
         schema = self.declared_schema(plan) if plan is not None else self.file_schema(name)
-        return (
-            self.spark.readStream.schema(schema)
-            .option("pathGlobFilter", f"{name}.parquet")
-            .option("maxFilesPerTrigger", max_files)
-            .parquet(self.folder)
-        )
+        # The pattern matches the table's own name only; a plain path would have to be a folder.
+        return self.spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files).parquet(f"{self.folder}/{name}.parque[t]")
 
     def view_name(self, schema: str, table: str) -> str:
         return f"_tt_{self._tag}_{schema}__{table}"
@@ -159,14 +155,15 @@ class TableSource:
         return self.scan(plan)
 
 
-def row_counts(source: TableSource, plans: list[TablePlan]) -> DataFrame:
+def row_counts(source: TableSource, plans: list[TablePlan], every_plan: list[TablePlan] | None = None) -> DataFrame:
     """Exact row count of every relation, repeated rows included.
 
     A table count needs no column (Parquet row-group metadata answers it);
-    a view is counted over its evaluated rows.
+    a view is counted over its evaluated rows, for which ``every_plan`` holds
+    the tables that it may read.
     """
     frames = [
-        source.frame(p, plans).select(F.lit(p.qualified_name).alias("qualified_name")).groupBy("qualified_name").count()
+        source.frame(p, every_plan or plans).select(F.lit(p.qualified_name).alias("qualified_name")).groupBy("qualified_name").count()
         for p in plans
     ]
     counts = frames[0]

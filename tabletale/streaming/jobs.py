@@ -6,7 +6,7 @@ progress (and any state) in a checkpoint folder, and writes exactly once:
 * ``episode_lines``: render each arriving row to its episode line (no
   state; the file sink's log makes output exactly once across restarts);
 * ``activity_records``: count copies of each distinct row with a stateful
-  aggregation watermarked on arrival time, and render each distinct row;
+  aggregation, however far apart they arrive, and render each distinct row;
 * ``status_settlement``: keep each item's chosen latest poll in state, so a
   poll arriving after a newer one never replaces it;
 * ``delivery_totals``: drop repeated receipts in state and keep running
@@ -37,6 +37,11 @@ def _stream(build: CorpusBuild, plan: TablePlan, max_files: int = 1) -> DataFram
     return build.source.stream(plan, max_files=max_files)
 
 
+def keep_state_on_disk(spark: SparkSession) -> None:
+    """Keep the state of queries that start from now on in RocksDB instead of the executors' heaps."""
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+
+
 def _run(query: StreamingQuery, timeout_s: float | None = None) -> None:
     query.awaitTermination(timeout_s)
     if query.exception() is not None:
@@ -64,18 +69,17 @@ def activity_records(
     table: str,
     sink: str,
     checkpoint: str,
-    arrival_column: str = "received_at",
-    delay: str = "10 days",
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start counting copies of each distinct row (all columns equal).
 
-    Copies share every column, arrival time included, so state for a row can
-    be dropped once the arrival watermark has passed it.
+    Files may arrive in any order, so no row is ever too late: the counts stay
+    in the state store, which keeps them on disk.
     """
+    keep_state_on_disk(build.spark)
     plan = build.plan(table)
     cols = plan.column_names
-    counts = _stream(build, plan).withWatermark(arrival_column, delay).groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
+    counts = _stream(build, plan).groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
     writer = counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(_batch_writer(sink))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
@@ -95,6 +99,7 @@ def status_settlement(
     statuses: DataFrame, sink: str, checkpoint: str, require_graph: bool = False, available_now: bool = True
 ) -> StreamingQuery:
     """Start keeping each item's chosen latest poll (``statuses`` is a stream)."""
+    keep_state_on_disk(statuses.sparkSession)
     state = status_state(F.col("status"), require_graph)
     score = F.when(state == "settled", 2).when(state == "failed", 1).otherwise(0)
     order = F.struct(F.col("polled_at"), score, F.col("status"), F.col("error_message"))
@@ -123,6 +128,7 @@ def settlement_result(spark: SparkSession, sink: str, require_graph: bool = Fals
 
 def delivery_totals(receipts: DataFrame, sink: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Start collecting distinct receipts (``receipts`` is a stream)."""
+    keep_state_on_disk(receipts.sparkSession)
     distinct = receipts.dropDuplicates()
     writer = distinct.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(
         _batch_writer(sink)

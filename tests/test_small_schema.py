@@ -118,9 +118,12 @@ def test_documents_and_definitions(build):
     assert (d.row_from, d.row_to, d.event_start, d.event_end) == (1, 2, "2024-01-01T00:00:07.179Z", "2024-01-01T00:00:07.179Z")
     assert d.text.splitlines()[4].startswith("On 2024-01-01")  # the timed row sorts first, null time last
     defs = {r.table_name: r for r in build.definitions().collect()}
-    catalog_defs = {r.table_name: r for r in build.catalog_definitions().collect()}
-    for name, r in defs.items():
-        assert r.text == catalog_defs[name].text
+    assert defs["tags"].text == (
+        "# demo.tags\n\ndemo.tags is a PostgreSQL table holding 2 rows. Each row is identified by id.\n"
+        "Its rows are stored in the context store as knowledge records.\n\n"
+        "## Columns\n- id (bigint) - primary key, required.\n- label (text) - optional, defaults to none.\n\n"
+        "## Relationships\n- Each tags row can have many demo.links rows, linked by demo.links.tag_id.\n"
+    )
     assert "- label (text) - optional, defaults to none." in defs["tags"].text
     assert "- id (bigint) - primary key, required, auto-generated." in defs["people"].text
     assert "Visits.\nOne per stop." in defs["visits"].text
