@@ -202,11 +202,25 @@ class CorpusBuild:
             [(p.table, p.position) for p in self.plans], "table_name string, position int"
         )
 
+    def plan_profiles(self) -> DataFrame:
+        """What definitions say of each selected relation, from the plans that are already collected."""
+        rows = [
+            (
+                p.schema, p.table, p.qualified_name, p.kind, p.comment, p.view_definition, p.layer, list(p.primary_key), len(p.primary_key) > 1,
+                [list(u) for u in p.unique_keys], [(c.name,) for c in p.columns], p.junction, p.self_referencing, list(p.related_tables),
+            )
+            for p in self.plans
+        ]
+        return self.spark.createDataFrame(
+            rows,
+            "schema_name string, table_name string, qualified_name string, kind string, comment string, view_definition string, layer string, "
+            "primary_key array<string>, composite_key boolean, unique_keys array<array<string>>, columns array<struct<name:string>>, "
+            "junction boolean, self_referencing boolean, related_tables array<string>",
+        )
+
     def definitions(self) -> DataFrame:
         """Definition documents of the selected relations, from the catalog and the row counts."""
-        catalog = self.catalog.around(self.schema)
-        profiles = table_profiles(catalog, self.options, schema=self.schema)
-        defs = definition_documents(catalog, profiles, self.row_counts(), self.options)
+        defs = definition_documents(self.catalog.around(self.schema), self.plan_profiles(), self.row_counts(), self.options)
         return defs.join(F.broadcast(self.plan_order()), "table_name")
 
     def all_documents(self) -> DataFrame:
