@@ -11,7 +11,7 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 from tabletale.llm.common import alnum_words, in_training_fold, map_texts, stage
 
 #: Labelled documents that the models are fitted on at most, chosen by a hash of their ids.
-SAMPLE_ROWS = 16_000
+SAMPLE_ROWS = 8_000
 #: Pairs and words seen less often than this use only the counts that both classes share.
 LEAST_COUNT = 4
 DISCOUNT = 0.75
