@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 from tabletale.llm.common import map_texts, stage
 
 #: Distinct words whose tokens a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 300_000
 #: Words of letters that are encoded as one text.
 ENCODED_AT_ONCE = 50
 
