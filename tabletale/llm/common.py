@@ -5,6 +5,7 @@ from __future__ import annotations
 import atexit
 import uuid
 from collections.abc import Callable, Iterator
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -68,16 +69,25 @@ def stage(df: DataFrame) -> DataFrame:
     return reliable_checkpoint(df)
 
 
-def stage_columns(df: DataFrame) -> DataFrame:
+def stage_columns(df: DataFrame, instead_of: DataFrame | None = None) -> DataFrame:
     """Like :func:`stage`, but stored by column: later steps read only the columns that they use.
 
-    The files go when the Python process ends.
+    The files go when the Python process ends, or as soon as a later stage is
+    written ``instead_of`` this one, which must not be used any more.
     """
     spark = df.sparkSession
     folder = f"{ensure_checkpoint_dir(spark)}/columns-{uuid.uuid4().hex}"
     df.write.parquet(folder)
     atexit.register(_remove, spark, folder)
-    return spark.read.schema(df.schema).parquet(folder)
+    staged = spark.read.schema(df.schema).parquet(folder)
+    _folders[staged] = folder
+    if instead_of is not None:
+        _remove(spark, _folders.pop(instead_of))
+    return staged
+
+
+#: Where the stages that are still in use were written by :func:`stage_columns`.
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def _remove(spark: SparkSession, folder: str) -> None:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabletale.llm.common import stage
+from tabletale.llm.common import stage_columns
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -19,7 +19,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     and joined back, so that a hub's edges can be split over tasks.
     """
     a, b = edges.columns
-    current = stage(
+    current = stage_columns(
         edges.select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low")).where("high > low").distinct()
     )
     before = None
@@ -28,7 +28,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         if mark == before or mark[0] == 0:
             break
         before = mark
-        current = stage(_small_star(_large_star(current)))
+        current = stage_columns(_small_star(_large_star(current)), instead_of=current)
     return current.select(F.col("high").alias("node"), F.col("low").alias("component")).unionByName(
         current.select(F.col("low").alias("node"), F.col("low").alias("component")).distinct()
     )
