@@ -105,6 +105,13 @@ def test_language_model_beats_single_words_on_held_out_texts(documents):
     assert np.allclose((10.0 ** model.table.astype(float)).sum(axis=1), 1, atol=1e-3)
 
 
+def test_line_fingerprints_equal_a_direct_count_at_every_length(spark):
+    bodies = [" ".join(f"w{i * i % 97}" for i in range(n)) for n in (1, 8, 127, 128, 300)]
+    rows = [(i, body) for i, body in enumerate(bodies)] * 3
+    found = {r.line: r.simhash % (1 << 64) for r in line_dedup.simhashes(spark.createDataFrame(rows, "line long, body string")).collect()}
+    assert found == {i: simhash.fingerprint(body.encode(), 1) for i, body in enumerate(bodies)}
+
+
 def test_repeated_lines_keep_their_first_occurrence(documents):
     a, b = prose(1, 60), prose(2, 60)
     variant = a.replace(a.split()[30], "zz", 1)
