@@ -4,10 +4,15 @@ All names and values below are made up for the test.
 """
 
 import datetime as dt
+from dataclasses import replace
+from types import SimpleNamespace
 
 import pytest
 
 from tabletale.operators.corpus import CorpusBuild
+from tabletale.operators.quality import validate_source_schemas
+from tabletale.plans.profiles import ColumnInfo
+from tabletale.sources.tables import SchemaMismatch
 
 CONSTRAINT_SCHEMA = (
     "con_oid long, rel_oid long, schema_name string, table_name string, constraint_name string, contype string, "
@@ -129,3 +134,15 @@ def test_documents_and_definitions(build):
     assert "Visits.\nOne per stop." in defs["visits"].text
     assert "- links connects to demo.tags in a many-to-many relationship through demo.links." in defs["links"].text
     assert "- raw_log has no foreign key relationships." in defs["raw_log"].text
+
+
+def test_a_missing_required_column_stops_the_validation(build):
+    tags = next(p for p in build.plans if p.table == "tags")
+
+    def validated(nullable):
+        plan = replace(tags, columns=[*tags.columns, ColumnInfo("colour", "text", nullable, None)])
+        return validate_source_schemas(SimpleNamespace(spark=build.spark, source=build.source, plans=[plan]))
+
+    assert {r.column_name: r.in_file for r in validated(True).collect()} == {"id": True, "label": True, "colour": False}
+    with pytest.raises(SchemaMismatch, match="colour"):
+        validated(False)
