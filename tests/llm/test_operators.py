@@ -105,19 +105,38 @@ def test_language_model_beats_single_words_on_held_out_texts(documents):
     assert np.allclose((10.0 ** model.table.astype(float)).sum(axis=1), 1, atol=1e-3)
 
 
-def test_line_fingerprints_equal_a_direct_count_at_every_length(spark):
+def test_line_keys_equal_a_direct_count_of_smallest_hashes(spark):
     bodies = [" ".join(f"w{i * i % 97}" for i in range(n)) for n in (1, 8, 127, 128, 300)]
     rows = [(i, body) for i, body in enumerate(bodies)] * 3
-    found = {r.line: r.simhash % (1 << 64) for r in line_dedup.simhashes(spark.createDataFrame(rows, "line long, body string")).collect()}
-    assert found == {i: simhash.fingerprint(body.encode(), 1) for i, body in enumerate(bodies)}
+    found = {r.line: (r.sketch, r["keys"]) for r in line_dedup.line_keys(spark.createDataFrame(rows, "line long, body string")).collect()}
+    n = line_dedup.KEYS * line_dedup.KEY_HASHES
+    words = spark.createDataFrame([(i, w) for i, body in enumerate(bodies) for w in body.split()], "line long, word string")
+    hashes = words.selectExpr("line", *[f"xxhash64(xxhash64(word), {k}) as h{k}" for k in range(n)]).collect()
+    for i, body in enumerate(bodies):
+        least = [min(r[f"h{k}"] for r in hashes if r.line == i) for k in range(n)]
+        sketch, keys = found[i]
+        assert sketch.size == len(body) and len(set(keys)) == line_dedup.KEYS
+        assert b"".join((x % (1 << 64)).to_bytes(8, "little") for x in sketch[1:])[:n] == bytes(h % 256 for h in least)
+
+
+def test_a_line_with_a_changed_word_is_removed_at_every_length(documents):
+    changed = {}
+    for n in (8, 9, 12, 20, 45, 200):
+        words = prose(n, n).split()
+        changed[n] = " ".join(words), " ".join([*words[: n // 2], "zz", *words[n // 2 + 1 :]])
+    # A made-up sentence in a script without spaces.
+    changed[0] = "山川草木日月星辰風花雪鳥東西南北春秋", "山川草木日月星辰風花雪鳥東西南北春冬"
+    rows = [(2 * i + k, line) for i, pair in enumerate(changed.values()) for k, line in enumerate(pair)]
+    found = {r.doc_id: r.removed_lines for r in line_dedup.without_repeated_lines(documents(rows)).collect()}
+    assert found == {i: i % 2 for i in range(len(rows))}
 
 
 def test_repeated_lines_keep_their_first_occurrence(documents):
     a, b = prose(1, 60), prose(2, 60)
     variant = a.replace(a.split()[30], "zz", 1)
-    rows = [(2, f"{a}\nshort line\n{b}"), (1, f"{a.upper()}!"), (3, "short line"), (4, None), (5, "")]
+    rows = [(2, f"{a}\nshort line\n{b}"), (1, f"{a.upper()}!"), (3, "short line"), (4, None), (5, ""), (6, variant)]
     found = {r.doc_id: (r.text, r.removed_lines) for r in line_dedup.without_repeated_lines(documents(rows)).collect()}
-    assert found == {1: (f"{a.upper()}!", 0), 2: (f"short line\n{b}", 1), 3: ("short line", 0), 4: (None, 0), 5: ("", 0)}
+    assert found == {1: (f"{a.upper()}!", 0), 2: (f"short line\n{b}", 1), 3: ("short line", 0), 4: (None, 0), 5: ("", 0), 6: ("", 1)}
     assert variant != a and line_dedup.without_repeated_lines(documents([])).count() == 0
 
 
