@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tabletale.llm.common import stage
+from tabletale.llm.common import in_training_fold, stage
 
 #: Share of good documents that all rules together may reject in a stratum.
 FALSE_REJECTIONS = 0.05
 #: Chance that any guarantee fails.
 FAILURE = 0.05
+#: One good document in so many only decides the order in which cutoffs are tried.
+PLANNING = 4
 #: Cutoffs that each rule may take, from strict to mild.
 CUTOFFS = [0.02, 0.05, 0.1, 0.15, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9]
 
@@ -77,27 +79,43 @@ def binomial_tail(n: Column, k: Column, rate: float) -> Column:
     return F.aggregate(F.when(k > 0, F.sequence(F.lit(1).cast("long"), k)).otherwise(F.array().cast("array<long>")), start, add, lambda done: done["sum"])
 
 
-def certified_cutoffs(labelled: DataFrame) -> DataFrame:
-    """The strictest cutoff of each rule and stratum that provably spares good documents.
+def certified_cutoffs(labelled: DataFrame, doc_id: str = "doc_id") -> DataFrame:
+    """The strictest cutoffs in each stratum that together provably spare good documents.
 
-    ``labelled`` has ``stratum``, ``good`` and the measures of
-    :func:`text_measures`. A cutoff passes if so few good documents lie above
-    it that a true rate over its share of ``FALSE_REJECTIONS`` has a chance of
-    at most ``FAILURE`` divided by the number of cutoffs tried (Bonferroni).
+    ``labelled`` has ``stratum``, ``good``, an id and the measures of
+    :func:`text_measures`. A quarter of the good documents, by id, sets the
+    order of all rules' cutoffs: those that reject fewest come first, and mild
+    ones before strict ones. The other documents test the cutoffs in this
+    order, each together with all before it, up to the first with which a true
+    rate over ``FALSE_REJECTIONS`` is not excluded. As the order is fixed
+    before the tests, each may use the stratum's whole share of ``FAILURE``:
+    80 testing documents are enough for three strata, 90 for five.
     Returns ``stratum`` and ``cutoffs``, a map by rule; rules without a
     certified cutoff are absent, and so are strata without any.
     """
-    rate = FALSE_REJECTIONS / len(RULES)
-    level = lambda measure: F.size(F.filter(F.array(*map(F.lit, CUTOFFS)), lambda c: c < measure))
-    rules = F.array(*[F.struct(F.lit(name).alias("rule"), level(F.coalesce(F.expr(f"try_divide({m.replace(' / ', ', ')})"), F.lit(0.0))).alias("level")) for name, m in RULES.items()])
-    counts = labelled.where("good").select("stratum", F.explode(rules).alias("r")).groupBy("stratum", "r.rule", "r.level").agg(F.count("*").alias("n"))
-    by_rule = counts.groupBy("stratum", "rule").agg(F.sum("n").alias("n"), F.map_from_entries(F.collect_list(F.struct("level", "n"))).alias("levels"))
-    above = lambda i: F.aggregate(F.map_values(F.map_filter("levels", lambda k, _: k > i)), F.lit(0).cast("long"), lambda a, b: a + b)
-    tried = by_rule.select("stratum", "rule", "n", "levels", F.posexplode(F.array(*map(F.lit, CUTOFFS))).alias("at", "cutoff")).withColumn("rejected", above(F.col("at")))
-    tests = F.count("*").over(Window.partitionBy(F.lit(0)))
-    possible = F.col("rejected") <= F.col("n") * rate
-    passed = tried.withColumn("tests", tests).where(possible).where(binomial_tail(F.col("n"), F.col("rejected"), rate) <= FAILURE / F.col("tests"))
-    strictest = passed.groupBy("stratum", "rule").agg(F.min("cutoff").alias("cutoff"))
+    values = F.array(*[F.coalesce(F.expr(f"try_divide({m.replace(' / ', ', ')})"), F.lit(0.0)) for m in RULES.values()])
+    good = labelled.where("good").select("stratum", in_training_fold(doc_id, PLANNING, 0).alias("tests"), values.alias("values"))
+    total = lambda counts, wanted: F.aggregate(F.map_values(F.map_filter(counts, lambda k, _: wanted(k))), F.lit(0).cast("long"), lambda a, b: a + b)
+
+    level = lambda value: F.size(F.filter(F.array(*map(F.lit, CUTOFFS)), lambda c: c < value))
+    levels = good.select("stratum", "tests", F.posexplode("values").alias("rule", "value")).groupBy("stratum", "rule", level(F.col("value")).alias("level")).agg(F.sum((~F.col("tests")).cast("long")).alias("n"))
+    by_rule = levels.groupBy("stratum", "rule").agg(F.map_from_entries(F.collect_list(F.struct("level", "n"))).alias("levels"))
+    tried = by_rule.select("stratum", "rule", "levels", F.posexplode(F.array(*map(F.lit, CUTOFFS))).alias("at", "cutoff"))
+    step = F.struct(total("levels", lambda k: k > F.col("at")).alias("rejected"), (-F.col("cutoff")).alias("strictness"), "rule", "cutoff")
+    order = tried.groupBy("stratum").agg(F.array_sort(F.collect_list(step)).alias("steps"))
+
+    # The place of the first cutoff that rejects a document; none is place 0.
+    first = F.array_position(F.transform("steps", lambda s: F.get("values", s["rule"]) > s["cutoff"]), True)
+    places = good.where("tests").join(F.broadcast(order), "stratum").groupBy("stratum", first.alias("first")).agg(F.count("*").alias("n"))
+    tested = places.groupBy("stratum").agg(F.sum("n").alias("n"), F.map_from_entries(F.collect_list(F.struct("first", "n"))).alias("firsts"))
+    tested = tested.withColumn("strata", F.count("*").over(Window.partitionBy(F.lit(0)))).join(order, "stratum")
+    steps = tested.select("stratum", "n", "strata", "firsts", F.posexplode("steps").alias("at", "step"))
+    rejected = total("firsts", lambda k: (k > 0) & (k <= F.col("at") + 1))
+    possible = steps.withColumn("rejected", rejected).where(F.col("rejected") <= F.col("n") * FALSE_REJECTIONS)
+    # Later steps reject more, so those that pass are the first ones.
+    passed = possible.where(binomial_tail(F.col("n"), F.col("rejected"), FALSE_REJECTIONS) <= FAILURE / F.col("strata"))
+    names = F.array(*map(F.lit, RULES))
+    strictest = passed.groupBy("stratum", F.get(names, F.col("step.rule")).alias("rule")).agg(F.min("step.cutoff").alias("cutoff"))
     return strictest.groupBy("stratum").agg(F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("cutoffs"))
 
 

@@ -148,6 +148,17 @@ def test_quality_measures_and_certified_cutoffs(spark, documents):
     assert abs(tail - 0.6769268) < 1e-6
 
 
+def test_few_good_documents_are_enough_for_cutoffs(spark):
+    # Measures are made up: good documents have no symbols, and a few repeat lines.
+    columns = "doc_id long, stratum string, good boolean, n_words long, word_chars long, n_symbols long, n_capitals long, n_exclamations long, n_lines long, n_dup_lines long, n_repeat_words long"
+    rows = [(i, s, True, 100, 500, 0, 10, 0, 10, 3 * (i % 10 == 0), 0) for s, n in (("a", 160), ("b", 20)) for i in range(n)]
+    cutoffs = quality.certified_cutoffs(spark.createDataFrame(rows, columns))
+    found = {r.stratum: r.cutoffs for r in cutoffs.collect()}
+    assert set(found) == {"a"} and found["a"]["symbols"] == 0.02 and found["a"]["repeated_lines"] == 0.3
+    bad = [(1, s, False, 100, 500, 50, 10, 0, 10, 0, 0) for s in "ab"]
+    assert {r.stratum: r.passed for r in quality.judge(spark.createDataFrame(bad, columns), cutoffs).collect()} == {"a": False, "b": True}
+
+
 def test_toxic_texts_score_higher(documents):
     rng = random.Random(5)
     # "grobix" stands for an insult.
