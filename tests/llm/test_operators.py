@@ -136,10 +136,17 @@ def test_repeated_lines_keep_their_first_occurrence(documents):
     variant = a.replace(a.split()[30], "zz", 1)
     rows = [(2, f"{a}\nshort line\n{b}"), (1, f"{a.upper()}!"), (3, "short line"), (4, None), (5, ""), (6, variant)]
     found = {r.doc_id: (r.text, r.removed_lines) for r in line_dedup.without_repeated_lines(documents(rows)).collect()}
-    assert found == {1: (f"{a.upper()}!", 0), 2: (f"short line\n{b}", 1), 3: ("short line", 0), 4: (None, 0), 5: ("", 0), 6: ("", 1)}
+    assert found == {1: (f"{a.upper()}!", 0), 2: (f"short line\n{b}", 1), 3: ("", 1), 4: (None, 0), 5: ("", 0), 6: ("", 1)}
     assert variant != a and line_dedup.without_repeated_lines(documents([])).count() == 0
 
 
+def test_short_lines_go_if_they_are_equal(documents):
+    # Made-up short lines, one of them in a script without spaces.
+    rows = [(1, "Read more\n\n---\n山川草木"), (2, "read more!\n\n---\n山川草木\nread less")]
+    found = {r.doc_id: (r.text, r.removed_lines) for r in line_dedup.without_repeated_lines(documents(rows)).collect()}
+    assert found == {1: (rows[0][1], 0), 2: ("\n---\nread less", 2)}
+
+
 def test_quality_measures_and_certified_cutoffs(spark, documents):
     measured = quality.text_measures(documents([(1, "a b c d a b c\nx#\nx#\n"), (2, None), (3, "")]))
     found = {r.row.doc_id: (r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words) for r in measured.collect()}
