@@ -34,25 +34,36 @@ def opened(folder: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(folder) if "://" in folder else (fs.LocalFileSystem(), folder)
 
 
+def header_url(url: str) -> str:
+    """A URL as it stands in a header, with white space and control characters escaped."""
+    return re.sub(r"[\x00-\x20\x7f]", lambda m: f"%{ord(m[0]):02X}", url)
+
+
 def url_key(url: str | None) -> str:
-    """The sort key of a URL: its host's labels from right to left, then port, path and query; the fragment goes."""
-    found = _URL.match(url or "")
+    """The sort key of a URL: its host's labels from right to left, then port, path and query; the fragment goes.
+
+    A URL read from a header has the same key as the URL that was written.
+    """
+    url = header_url(url or "")
+    found = _URL.match(url)
     if not found:
-        return url or ""
+        return url
     host, port, rest = found.groups()
     return ",".join(reversed(host.lower().split("."))) + (port or "") + ")" + (rest or "/")
 
 
-def record(kind: str, page: str, url: str | None, payload: bytes, digest: str, refers_to: str | None) -> bytes:
+def record(kind: str, page: str, url: str | None, payload: bytes, digest: str, refers_to: str | None, original_url: str | None = None) -> bytes:
     """One compressed WARC record. A revisit has the HTTP headers of its payload only."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     block = http if kind == "revisit" else http + payload
     head = ["WARC/1.1", f"WARC-Type: {kind}", f"WARC-Record-ID: <urn:page:{page}>", f"WARC-Date: {CAPTURED}"]
     if url is not None:
-        head.append("WARC-Target-URI: " + re.sub(r"[\x00-\x20\x7f]", lambda m: f"%{ord(m[0]):02X}", url))
+        head.append("WARC-Target-URI: " + header_url(url))
     head.append(f"WARC-Payload-Digest: sha1:{digest}")
     if kind == "revisit":
         head += ["WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest", f"WARC-Refers-To: <urn:page:{refers_to}>"]
+        if original_url is not None:
+            head.append("WARC-Refers-To-Target-URI: " + header_url(original_url))
     head += ["Content-Type: application/http;msgtype=response", f"Content-Length: {len(block)}"]
     return gzip.compress("\r\n".join(head).encode() + b"\r\n\r\n" + block + b"\r\n\r\n", 3, mtime=0)
 
@@ -78,15 +89,15 @@ def write_archives(pages: DataFrame, folder: str, page_id: str = "page_id", url:
     payload = F.coalesce(F.col(html).cast("string"), F.lit("")).cast("binary")
     rows = pages.select(F.col(page_id).alias("page"), F.col(url).cast("string").alias("url"), payload.alias("payload"), F.sha1(payload).alias("digest"))
     shared = (
-        pages.select(F.col(page_id).alias("page"), F.sha1(payload).alias("digest"), F.length(payload).alias("size"))
+        pages.select(F.col(page_id).alias("page"), F.col(url).cast("string").alias("url"), F.sha1(payload).alias("digest"), F.length(payload).alias("size"))
         .where(F.col("size") >= LEAST_REVISIT_BYTES)
         .groupBy("digest")
-        .agg(F.max("page").alias("first"), F.count("*").alias("n"))
+        .agg(F.max("page").alias("first"), F.max_by("url", "page").alias("first_url"), F.count("*").alias("n"))
         .where("n > 1")
         .drop("n")
     )
     linked = rows.join(shared, "digest", "left").select(
-        F.col("page").cast("string").alias("page"), "url", "payload", "digest", F.when(~F.col("page").eqNullSafe(F.col("first")), F.col("first").cast("string")).alias("refers_to")
+        F.col("page").cast("string").alias("page"), "url", "payload", "digest", F.when(~F.col("page").eqNullSafe(F.col("first")), F.col("first").cast("string")).alias("refers_to"), "first_url"
     )
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -96,8 +107,8 @@ def write_archives(pages: DataFrame, folder: str, page_id: str = "page_id", url:
         for batch in batches:
             found = []
             for i in range(batch.num_rows):
-                page, link, body, digest, refers_to = (c[i].as_py() for c in batch.columns)
-                raw = record("revisit" if refers_to else "response", page or "", link, body, digest, refers_to)
+                page, link, body, digest, refers_to, original_url = (c[i].as_py() for c in batch.columns)
+                raw = record("revisit" if refers_to else "response", page or "", link, body, digest, refers_to, original_url)
                 file = file or system.open_output_stream(name, compression=None)
                 file.write(raw)
                 found.append({"key": url_key(link), "url": link, "page": page, "file": name, "offset": at, "length": len(raw)})
@@ -163,7 +174,7 @@ class CaptureIndex:
         self.system = opened(folder)[0]
         self.files = sorted((r.asDict() for r in files.collect()), key=lambda r: r["first"])
 
-    def find(self, url: str) -> list[dict]:
+    def find(self, url: str | None) -> list[dict]:
         """All captures of a URL; none if it was never captured."""
         key, found = url_key(url), []
         for r in self._from(self.files, [f["first"] for f in self.files], key):
@@ -178,8 +189,19 @@ class CaptureIndex:
         return parts[max(0, bisect_left(firsts, key) - 1) : bisect_right(firsts, key)]
 
     def payload(self, capture: dict) -> bytes:
-        """The payload of a capture, followed to the original for a revisit's own record (empty there)."""
-        return parse_record(_read(self.system, capture["file"], capture["offset"], capture["length"]))[2]
+        """The payload of a capture; that of the original for a revisit, whose own record has none."""
+        warc, _, payload = self._record(capture)
+        if warc["WARC-Type"] != "revisit":
+            return payload
+        for other in self.find(warc.get("WARC-Refers-To-Target-URI")):
+            if f"<urn:page:{other['page']}>" == warc["WARC-Refers-To"]:
+                original, _, payload = self._record(other)
+                if original["WARC-Type"] == "response" and original["WARC-Payload-Digest"] == warc["WARC-Payload-Digest"]:
+                    return payload
+        raise LookupError(f"The original of page {capture['page']} is not in the index")
+
+    def _record(self, capture: dict) -> tuple[dict[str, str], dict[str, str], bytes]:
+        return parse_record(_read(self.system, capture["file"], capture["offset"], capture["length"]))
 
 
 def read_archives(index: DataFrame, folder: str) -> DataFrame:

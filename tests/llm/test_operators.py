@@ -202,3 +202,11 @@ def test_archives_round_trip(spark, tmp_path):
     assert sorted(c["page"] for c in captures.find("http://A.example/x#top")) == ["1", "4"]
     assert captures.payload(captures.find("http://b.example/")[0]).decode() == same
     assert captures.find("http://none.example/") == []
+
+
+def test_a_revisit_has_the_payload_of_its_original(spark, tmp_path):
+    texts = ["<p>" + c * 1200 for c in "ab"]
+    rows = [(1, "http://a.example/", texts[0]), (2, "http://b.example/x y\n", texts[0]), (3, "http://c.example/", texts[1]), (4, None, texts[1])]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    captures = archive.CaptureIndex(archive.write_index(archive.write_archives(pages, f"{tmp_path}/records"), f"{tmp_path}/index"), str(tmp_path))
+    assert [[captures.payload(c).decode() for c in captures.find(url)] for _, url, _ in rows] == [[text] for _, _, text in rows]
