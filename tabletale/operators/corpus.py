@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from functools import cached_property, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabletale.operators.definitions import definition_documents
@@ -37,6 +37,45 @@ from tabletale.sources.tables import TableSource, row_counts
 CORPUS_COLUMNS = ["id", "item_kind", "source_layer", "table_name", "name", "text", "relations"]
 
 
+def definition_details() -> Column:
+    """What a definition says of itself beside its metadata, as a JSON object."""
+    return F.to_json(
+        F.struct(
+            F.lit("ontology").alias("source_layer"),
+            F.col("primary_key"),
+            F.col("composite_key"),
+            F.transform("unique_keys", lambda u: F.array_join(u, ",")).alias("unique_keys"),
+            F.col("column_names"),
+            F.col("related_tables"),
+            F.col("junction"),
+            F.col("self_referencing"),
+            F.col("row_count"),
+            F.col("rows_stored_as"),
+        )
+    )
+
+
+def document_details() -> Column:
+    """The same for a record document."""
+    return F.to_json(
+        F.struct(
+            F.col("source_layer"),
+            F.col("doc_index").alias("batch_index"),
+            F.col("row_from"),
+            F.col("row_to"),
+            F.col("row_count"),
+            F.col("related_tables"),
+            F.col("event_start"),
+            F.col("event_end"),
+        )
+    )
+
+
+def memory_details() -> Column:
+    """The same for a memory."""
+    return F.to_json(F.struct(F.col("source_layer"), F.col("entity"), F.col("related_tables")))
+
+
 def union_all(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
@@ -261,6 +300,7 @@ class CorpusBuild:
             "text",
             "relations",
             "metadata",
+            definition_details().alias("details"),
         )
         docs = self.all_documents().select(
             "id",
@@ -271,6 +311,7 @@ class CorpusBuild:
             "text",
             "relations",
             "metadata",
+            document_details().alias("details"),
         )
         frames = [d, docs]
         mem = self.all_memories()
@@ -285,6 +326,7 @@ class CorpusBuild:
                     "text",
                     F.array().cast("array<string>").alias("relations"),
                     "metadata",
+                    memory_details().alias("details"),
                 )
             )
         return union_all(frames)

@@ -16,6 +16,11 @@ class Options:
     ``namespace`` prefixes every id; ``database`` names the target database
     in the metadata; ``source_label`` and ``store_label`` name the source
     database product and the store in the generated prose.
+
+    ``schemas`` names the schemas that are built together with a schema: their
+    selected relations count as neighbours too. ``collection`` is the store's
+    collection for documents. ``request_delay`` seconds pass before each
+    request, ``group_delay`` seconds after each group of documents.
     """
 
     include: tuple[str, ...] = ()
@@ -34,6 +39,10 @@ class Options:
     concurrency: int = 2
     max_attempts: int = 6
     require_graph: bool = False
+    schemas: tuple[str, ...] = ()
+    collection: str | None = None
+    request_delay: float = 0.0
+    group_delay: float = 0.0
 
     def with_(self, **changes) -> "Options":
         return replace(self, **changes)
