@@ -9,6 +9,7 @@ jobs cover every schema in the catalog.
 
 from __future__ import annotations
 
+import uuid
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,12 +18,15 @@ from pyspark.sql import functions as F
 from tabletale.functions.text import raw_text, readable_time, value_text
 from tabletale.operators import audit, quality
 from tabletale.operators.corpus import CorpusBuild, union_all
+from tabletale.operators import database
+from tabletale.operators.database import DatabaseBuild
 from tabletale.operators.definitions import column_descriptions as _column_descriptions
 from tabletale.operators.definitions import relationship_descriptions as _relationship_descriptions
 from tabletale.operators.render import render
 from tabletale.operators.snapshot import assert_unique_ids
 from tabletale.options import Options
 from tabletale.plans import classify, profiles, relations
+from tabletale.session import ensure_checkpoint_dir
 from tabletale.sources import catalog as cat
 
 DEFAULT_SCHEMA = "shop"
@@ -43,6 +47,14 @@ def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{table}.parquet")
 
 
+def shop_and_support(spark: SparkSession, folder: str, options: Options | None = None) -> DatabaseBuild:
+    """Both schemas of the shop's database; ``support_columns`` describes the tables of the second."""
+    both = _catalog(spark, folder).union(cat.Catalog.described(_read(spark, folder, "support_columns")))
+    # Planning reads the catalog many times.
+    both = both.written(f"{ensure_checkpoint_dir(spark).rstrip('/')}/catalog-{uuid.uuid4().hex}")
+    return DatabaseBuild(spark, folder, both, {"shop": "", "support": "support_"}, options)
+
+
 # -- catalog --------------------------------------------------------------------
 def catalog_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Tables, partitioned parents and views of every schema, in catalog order."""
@@ -331,6 +343,12 @@ def build_corpus(spark: SparkSession, folder: str, schema: str = DEFAULT_SCHEMA,
     return corpus.select("id", "item_kind", "source_layer", "table_name", "name", "text", "relations")
 
 
+def partial_corpus(spark: SparkSession, folder: str, skip: tuple[str, ...] = ("accounts", "categories")) -> DataFrame:
+    """The corpus of both schemas without the items of some tables, by default those of accounts and categories."""
+    corpus = shop_and_support(spark, folder, Options(skip=skip)).corpus()
+    return corpus.select("id", "item_kind", "qualified_name", "name", "text", "relations")
+
+
 def document_edges(spark: SparkSession, folder: str, schema: str = DEFAULT_SCHEMA) -> DataFrame:
     """Graph edges: each document to the definitions it lists."""
     b = _build(spark, folder, schema)
@@ -363,6 +381,12 @@ def document_graph_degrees(spark: SparkSession, folder: str, schema: str = DEFAU
     )
 
 
+def document_mentions(spark: SparkSession, folder: str, schema: str = DEFAULT_SCHEMA) -> DataFrame:
+    """Which record documents link to each parent record, and how often."""
+    b = CorpusBuild(spark, folder, schema, with_parents=True)
+    return union_all([b.mentions(p) for p in b.packed_plans()])
+
+
 def corpus_totals(spark: SparkSession, folder: str, schema: str = DEFAULT_SCHEMA) -> DataFrame:
     """Rows, items, text bytes and edges per relation, plus an overall row."""
     b = _build(spark, folder, schema)
@@ -426,6 +450,11 @@ def truncated_values(spark: SparkSession, folder: str, schema: str = DEFAULT_SCH
     return quality.truncated_values(_build(spark, folder, schema))
 
 
+def missing_parents(spark: SparkSession, folder: str) -> DataFrame:
+    """Parent rows that foreign keys of both schemas point at but the tables lack."""
+    return database.missing_parents(shop_and_support(spark, folder))
+
+
 # -- store feeds ----------------------------------------------------------------
 def latest_statuses(spark: SparkSession, folder: str, require_graph: bool = False) -> DataFrame:
     """The latest status answer per item."""
@@ -439,6 +468,12 @@ def reconcile_statuses(spark: SparkSession, folder: str, schema: str = DEFAULT_S
     return audit.reconcile_statuses(ids, _read(spark, folder, "index_statuses"), b.options.require_graph)
 
 
+def store_repairs(spark: SparkSession, folder: str, schema: str = DEFAULT_SCHEMA) -> DataFrame:
+    """What to send, link again, wait for or delete so that the store matches the corpus."""
+    b = _build(spark, folder, schema)
+    return audit.store_repairs(b.corpus(), _read(spark, folder, "delivery_receipts"), _read(spark, folder, "index_statuses"), b.options.require_graph)
+
+
 def audit_corpus(spark: SparkSession, folder: str, schema: str = DEFAULT_SCHEMA, collection: str | None = None) -> DataFrame:
     """Dirty items per corpus layer, with previews."""
     return audit.audit_corpus(_build(spark, folder, schema).corpus(), collection)
@@ -483,10 +518,6 @@ def _stream_folder(spark: SparkSession, name: str, root: str | None) -> str:
     """Where a stream keeps its progress, state and results: ``root``, or a new folder of its own."""
     if root:
         return root.rstrip("/")
-    import uuid
-
-    from tabletale.session import ensure_checkpoint_dir
-
     return f"{ensure_checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 

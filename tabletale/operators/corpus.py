@@ -112,13 +112,16 @@ class CorpusBuild:
         options: Options | None = None,
         source: TableSource | None = None,
         catalog: Catalog | None = None,
+        with_parents: bool = False,
     ):
+        """``with_parents`` carries each row's parent records through the numbering, for :meth:`mentions`."""
         self.spark = spark
         self.folder = folder
         self.schema = schema
         self.options = options or Options()
         self.source = source or TableSource(spark, folder)
         self.catalog = catalog or Catalog.from_folder(spark, folder)
+        self.with_parents = with_parents
         self._frames: dict[str, DataFrame] = {}
         self._ordered: dict[str, DataFrame] = {}
 
@@ -180,7 +183,7 @@ class CorpusBuild:
         record key, the line, the event time and the typed sort keys.
         """
         if plan.table not in self._ordered:
-            slim = self.rendered(plan).drop("fields", "links", "label")
+            slim = self.rendered(plan).drop("fields", "links", "label", *([] if self.with_parents else ["_parents"]))
             numbered = ordered_records(plan, slim, self.options)
             self._ordered[plan.table] = numbered.withColumn(
                 "label", F.concat(F.lit(f"{plan.table}/"), F.col("record_key"))
@@ -196,6 +199,18 @@ class CorpusBuild:
     def assignments(self, plan: TablePlan) -> DataFrame:
         return pack_assignments(self.packed(plan)).select(F.lit(plan.table).alias("table_name"), "row_no", "doc_index")
 
+    def mentions(self, plan: TablePlan) -> DataFrame:
+        """How often each record document of a relation links to each parent record.
+
+        A row's document is the one of its segment whose range holds the row's number.
+        """
+        if not self.with_parents:
+            raise ValueError("build the corpus with_parents to count mentions")
+        documents = self.documents(plan).select("id", "row_from", "row_to", F.floor((F.col("row_from") - 1) / self.options.batch_size).alias("part"))
+        links = self.ordered(plan).select("row_no", F.floor((F.col("row_no") - 1) / self.options.batch_size).alias("part"), F.explode("_parents").alias("parent"))
+        placed = links.join(documents, (links["part"] == documents["part"]) & F.col("row_no").between(F.col("row_from"), F.col("row_to")))
+        return placed.groupBy("parent.target_table", "parent.target_key", F.col("id").alias("document_id")).agg(F.count("*").alias("mentions"))
+
     def memories(self, plan: TablePlan) -> DataFrame:
         """One memory item per row of a memory relation."""
         o = self.options
@@ -230,7 +245,7 @@ class CorpusBuild:
     def memory_rank(self, plan: TablePlan) -> DataFrame:
         """Memory rows numbered 1.. by primary key (their send order)."""
         if plan.table not in self._ordered:
-            slim = self.rendered(plan).drop("fields", "links")
+            slim = self.rendered(plan).drop("fields", "links", "_parents")
             self._ordered[plan.table] = number_rows(slim, sort_order(plan), name="row_no")
         return self._ordered[plan.table]
 

@@ -114,6 +114,19 @@ def links_expr(plan: TablePlan) -> Column:
     return F.concat_ws(" and ", *links) if links else F.lit("")
 
 
+def parents_expr(plan: TablePlan) -> Column:
+    """The parent records that a row links to: ``target_table`` and ``target_key`` for each complete foreign key."""
+    index = {c: i for i, c in enumerate(plan.column_names)}
+    found = []
+    for fk in plan.foreign_keys:
+        if fk.references_table and all(c in index for c in fk.columns):
+            texts = [F.col(_vt(index[c])) for c in fk.columns]
+            # concat is null as soon as one part is null.
+            key = F.concat(texts[0], *[part for text in texts[1:] for part in (F.lit("-"), text)])
+            found.append(F.struct(F.lit(fk.references_table).alias("target_table"), key.alias("target_key")))
+    return F.filter(F.array(*found).cast("array<struct<target_table:string,target_key:string>>"), lambda p: p["target_key"].isNotNull())
+
+
 def line_expr(plan: TablePlan, label: Column, fields: Column, links: Column, event_time: Column) -> Column:
     belongs = F.when(links != "", F.concat(F.lit(" Belongs to "), links, F.lit("."))).otherwise(F.lit(""))
     if plan.layer == "episode":
@@ -145,6 +158,7 @@ def render(plan: TablePlan, df: DataFrame, keep: list[str] = ()) -> DataFrame:
         record_key_expr(plan).alias("record_key"),
         fields_expr(plan).alias("fields"),
         links_expr(plan).alias("links"),
+        parents_expr(plan).alias("_parents"),
     )
     label = F.concat(F.lit(f"{plan.table}/"), F.col("record_key"))
     sorts = [_sk(i) for i in range(len(sort_columns(plan)))]
@@ -156,6 +170,7 @@ def render(plan: TablePlan, df: DataFrame, keep: list[str] = ()) -> DataFrame:
         "links",
         "event_time",
         line_expr(plan, label, F.col("fields"), F.col("links"), F.col("event_time")).alias("line"),
+        "_parents",
         *sorts,
         *keep,
     )

@@ -121,7 +121,7 @@ def table_profiles(catalog: Catalog, options: Options, schema: str | None = None
         F.sort_array(F.collect_list(F.struct("position", "target_table", "through"))).alias("_m")
     ).select(*_KEYS, F.transform("_m", lambda x: x.dropFields("position")).alias("many_to_many"))
     layers = classify_tables(catalog, options.memory_tables, options.episode_tables)
-    related = related_tables(catalog, options.include, options.skip, schema=schema)
+    related = related_tables(catalog, options.include, options.skip, schema=schema, schemas=options.schemas)
     empty = F.array().cast("array<string>")
     joined = (
         shapes.join(junction_tables(catalog), _KEYS, "left")

@@ -141,15 +141,21 @@ def related_tables(
     include: Sequence[str] = (),
     skip: Sequence[str] = (),
     schema: str | None = None,
+    schemas: Sequence[str] = (),
 ) -> DataFrame:
     """Ordered, distinct neighbours of each selected relation, all selected.
 
+    With ``schema``, only its relations have neighbours, which lie in it or in ``schemas``.
+
     Order: targets of outgoing keys, then children, then many-to-many
     targets, each by position; a name keeps its first place; the relation
     itself and unselected relations are dropped.
     """
     selected = select_tables(catalog, include, skip, schema=schema, check=False)
-    selected_names = selected.select(qualified("schema_name", "table_name").alias("name"))
+    near = selected
+    if schema is not None and schemas:
+        near = select_tables(catalog, include, skip, check=False).filter(F.col("schema_name").isin(schema, *schemas))
+    selected_names = near.select(qualified("schema_name", "table_name").alias("name"))
     entries = neighbours(catalog).join(selected, _KEYS, "left_semi")
     entries = entries.filter(F.col("name") != qualified("schema_name", "table_name"))
     entries = entries.join(selected_names, "name", "left_semi")

@@ -38,6 +38,8 @@ DELETE_ACTIONS = {
     "d": "SET DEFAULT",
 }
 
+_TARGET_TYPES = {"target_rel_oid": "long", "target_schema": "string", "target_table": "string", "target_columns": "array<string>", "confdeltype": "string"}
+
 CATALOG_TABLES = ("catalog_relations", "catalog_columns", "catalog_constraints")
 
 
@@ -55,6 +57,49 @@ class Catalog:
         frames = [spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet") for name in CATALOG_TABLES]
         return cls(*frames)
 
+    @classmethod
+    def described(cls, columns: DataFrame) -> "Catalog":
+        """A catalog from one table that describes ordinary tables column by column.
+
+        Its rows are those of ``catalog_columns`` with ``key_position`` (the column's place in the primary key, 0 if
+        outside), and ``fkey_oid`` with a target where the column is a foreign key by itself. Relations and primary
+        keys get negative numbers made from their names, which no database assigns.
+        """
+        number = lambda *parts: -F.shiftrightunsigned(F.xxhash64(*parts), 1) - 1
+        named = columns.withColumn("rel_oid", number("schema_name", "table_name"))
+        names = ["rel_oid", "schema_name", "table_name"]
+        relations = named.select(*names).distinct().select(
+            *names, F.lit("r").alias("relkind"), F.lit(False).alias("is_partition"), F.lit(None).cast("string").alias("comment"), F.lit(None).cast("string").alias("view_definition")
+        )
+        no_target = [F.lit(None).cast(t).alias(c) for c, t in _TARGET_TYPES.items()]
+        in_order = F.sort_array(F.collect_list(F.struct("key_position", "column_name")))
+        primary = named.where("key_position > 0").groupBy(*names).agg(F.transform(in_order, lambda c: c["column_name"]).alias("columns")).select(
+            number("schema_name", "table_name", F.lit("primary key")).alias("con_oid"), *names, F.concat("table_name", F.lit("_pkey")).alias("constraint_name"),
+            F.lit("p").alias("contype"), "columns", *no_target,
+        )
+        foreign = named.where("fkey_oid is not null").select(
+            F.col("fkey_oid").alias("con_oid"), *names, F.concat_ws("_", "table_name", "column_name", F.lit("fkey")).alias("constraint_name"),
+            F.lit("f").alias("contype"), F.array("column_name").alias("columns"), F.lit(None).cast("long").alias("target_rel_oid"),
+            "target_schema", "target_table", F.array("target_column").alias("target_columns"), "confdeltype",
+        )
+        kept = ["rel_oid", "schema_name", "table_name", "ordinal_position", "column_name", "data_type", "is_nullable", "column_default"]
+        return cls(relations, named.select(*kept), primary.unionByName(foreign))
+
+    def written(self, folder: str) -> "Catalog":
+        """The same catalog, computed once and read back from a new ``folder``."""
+        for name, frame in zip(CATALOG_TABLES, (self.relations, self.columns, self.constraints), strict=True):
+            frame.write.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+        return Catalog.from_folder(self.relations.sparkSession, folder)
+
+    def union(self, other: "Catalog") -> "Catalog":
+        """The catalog of both; foreign keys find their targets in either by name."""
+        relations, columns, constraints = [
+            a.unionByName(b.select(*a.columns)) for a, b in ((self.relations, other.relations), (self.columns, other.columns), (self.constraints, other.constraints))
+        ]
+        targets = relations.select(F.col("schema_name").alias("target_schema"), F.col("table_name").alias("target_table"), F.col("rel_oid").alias("_found"))
+        linked = constraints.join(targets, ["target_schema", "target_table"], "left").withColumn("target_rel_oid", F.coalesce("target_rel_oid", "_found"))
+        return Catalog(relations, columns, linked.select(*constraints.columns))
+
     def around(self, schema: str) -> "Catalog":
         """The rows that describe one schema: its relations, and those that its foreign keys join it to."""
         links = self.constraints.filter((F.col("schema_name") == schema) | (F.col("target_schema") == schema))

@@ -73,15 +73,16 @@ def compatible(declared: str, file_type: T.DataType | None) -> bool:
 
 
 class TableSource:
-    """A folder of Parquet files, one per table: ``{folder}/{table}.parquet``."""
+    """A folder of Parquet files, one per table: ``{folder}/{prefix}{table}.parquet``."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, prefix: str = ""):
         self.spark = spark
         self.folder = folder.rstrip("/")
+        self.prefix = prefix
         self._tag = hashlib.sha1(self.folder.encode()).hexdigest()[:10]
 
     def path(self, table: str) -> str:
-        return f"{self.folder}/{table}.parquet"
+        return f"{self.folder}/{self.prefix}{table}.parquet"
 
     def file_schema(self, table: str) -> T.StructType:
         return self.spark.read.parquet(self.path(table)).schema
@@ -115,7 +116,7 @@ class TableSource:
         name = plan.table if plan is not None else table
         schema = self.declared_schema(plan) if plan is not None else self.file_schema(name)
         # The pattern matches the table's own name only; a plain path would have to be a folder.
-        return self.spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files).parquet(f"{self.folder}/{name}.parque[t]")
+        return self.spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files).parquet(f"{self.folder}/{self.prefix}{name}.parque[t]")
 
     def view_name(self, schema: str, table: str) -> str:
         return f"_tt_{self._tag}_{schema}__{table}"
