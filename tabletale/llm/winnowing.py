@@ -6,9 +6,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
-from tabletale.llm.common import map_texts
+from tabletale.llm.common import SLICE_ROWS, map_texts
 
 #: Letters and digits in a k-gram: shorter matches are noise.
 GRAM = 8
@@ -78,16 +78,11 @@ def window_minima(hashes: np.ndarray, window: int) -> np.ndarray:
     return best[np.diff(best, prepend=-1) != 0]
 
 
-def fingerprints(documents: DataFrame, text: str = "text", gram: int = GRAM, window: int = WINDOW) -> DataFrame:
-    """Every document as ``row`` with its ``fingerprint``: the chosen k-grams' ``hash`` and ``place``.
+HASHES = StructType([StructField("hash", LongType()), StructField("place", LongType())])
 
-    Only letters, digits and non-ASCII characters count, and A-Z equal a-z. A place is that of a k-gram's first
-    character in the text, from 0. Two texts that share ``gram`` + ``window`` - 1 such characters in a row share a
-    hash, and no match of fewer than ``gram`` counts. Shorter texts have one hash; null texts and texts without
-    such characters have none. Equal texts have equal fingerprints.
-    """
-    pairs = StructType([StructField("hash", LongType()), StructField("place", LongType())])
-    item = pa.struct([("hash", pa.int64()), ("place", pa.int64())])
+
+def fingerprint_lists(texts: list[bytes | None], gram: int = GRAM, window: int = WINDOW) -> pa.ListArray:
+    """The chosen k-grams of each text, as lists of ``hash`` and ``place``."""
 
     def one(raw):
         characters, places = letters(raw)
@@ -95,16 +90,21 @@ def fingerprints(documents: DataFrame, text: str = "text", gram: int = GRAM, win
         chosen = window_minima(hashes, window)
         return hashes[chosen].view(np.int64), places[chosen]
 
-    def start():
-        def compute(texts):
-            found = [one(t) for t in texts]
-            ends = np.concatenate([[0], np.cumsum([h.size for h, _ in found])])
-            flat = [pa.array(np.concatenate(part), pa.int64()) for part in zip(*found, strict=True)]
-            return [pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays(flat, fields=list(item)))]
+    found = [one(t) for t in texts]
+    ends = np.concatenate([[0], np.cumsum([h.size for h, _ in found])])
+    flat = [pa.array(np.concatenate(part), pa.int64()) for part in zip(*found, strict=True)]
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays(flat, names=["hash", "place"]))
 
-        return compute
 
-    return map_texts(documents, text, StructType([StructField("fingerprint", ArrayType(pairs))]), start)
+def fingerprints(documents: DataFrame, text: str = "text", gram: int = GRAM, window: int = WINDOW) -> DataFrame:
+    """Every document as ``row`` with its ``fingerprint``: the chosen k-grams' ``hash`` and ``place``.
+
+    Only letters, digits and non-ASCII characters count, and A-Z equal a-z. A place is that of a k-gram's first
+    character in the text, from 0. Two texts that share ``gram`` + ``window`` - 1 such characters in a row share a
+    hash, and no match of fewer than ``gram`` counts. Shorter texts have one hash; null texts and texts without
+    such characters have none. Equal texts have equal fingerprints.
+    """
+    return map_texts(documents, text, StructType([StructField("fingerprint", ArrayType(HASHES))]), lambda: lambda texts: [fingerprint_lists(texts, gram, window)])
 
 
 def likeness(a: str, b: str) -> Column:
@@ -124,10 +124,19 @@ def compare_versions(documents: DataFrame) -> DataFrame:
 
     Null texts count as empty. ``places`` are those of the fingerprint's hashes in the text.
     """
-    for column in ("following", "edited", "text"):
-        found = fingerprints(documents, column)
-        kept = [F.col(f"row.`{c}`") for c in documents.columns if c != "following"]
-        documents = found.select(*kept, F.col("fingerprint").alias(f"{column}_fingerprint"))
+    versions = ["text", "edited", "following"]
+
+    def run(batches):
+        for batch in batches:
+            for at in range(0, batch.num_rows, SLICE_ROWS):
+                part = batch.slice(at, SLICE_ROWS)
+                found = [fingerprint_lists(part.column(v).cast(pa.binary()).to_pylist()) for v in versions]
+                yield pa.RecordBatch.from_arrays([*part.columns[:3], *found], names=schema.names)
+
+    light = documents.select("doc_id", *versions)
+    schema = StructType([*light.schema.fields[:3], *[StructField(f"{v}_fingerprint", ArrayType(HASHES)) for v in versions]])
+    # One pass for all versions: a pass each would hold the texts in three workers at once.
+    documents = light.mapInArrow(run, schema)
     edited = F.coalesce("edited", F.lit(""))
     return documents.select(
         "doc_id",
