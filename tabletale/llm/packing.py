@@ -3,91 +3,71 @@
 from __future__ import annotations
 
 import os
-from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, StructField, StructType
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from tabletale.llm.common import map_texts, stage
 
-#: Distinct words whose tokens a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 300_000
-#: Words of letters that are encoded as one text.
-ENCODED_AT_ONCE = 50
+#: Distinct words whose tokens a task remembers before it starts afresh.
+REMEMBERED_WORDS = 400_000
 
 
-class WordTokens:
-    """Token ids of texts, word by word.
+class WordTokens(dict[bytes, bytes]):
+    """Token ids (little-endian unsigned 32-bit integers) by word, found when a word is first asked for.
 
-    The vocabulary's tokens never span ASCII white space, so a text's ids are
-    its words' ids in order, and each distinct word is encoded once. Words
-    that are not known yet are encoded together.
+    The vocabulary's tokens never span ASCII white space, so a text's ids are its words' ids in order. Most words are
+    letters with a punctuation mark at most. These go to the tokenizer's model directly; all others are encoded as a
+    text of their own.
     """
 
     def __init__(self, path: str) -> None:
         self.tokenizer = Tokenizer.from_file(path)
-        vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
-        self.ending = np.zeros(max(vocabulary.values()) + 1, bool)
-        self.ending[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
-        self._forget()
-
-    def _forget(self) -> None:
-        self.places: dict[bytes, int] = {}
-        self.starts = self.sizes = np.zeros(0, np.int64)
-        self.ids = np.zeros(0, np.uint32)
-
-    def _learn(self, words: list[bytes]) -> None:
-        plain = [w for w in words if w.decode().isalpha()]
-        other = [w for w in words if not w.decode().isalpha()]
-        for word in plain + other:
-            self.places[word] = len(self.places)
-        if plain:
-            # A word of letters ends with the only one of its tokens that ends a word.
-            groups = [b" ".join(plain[i : i + ENCODED_AT_ONCE]).decode() for i in range(0, len(plain), ENCODED_AT_ONCE)]
-            ids = np.concatenate([np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(groups, add_special_tokens=False)])
-            ends = np.flatnonzero(self.ending[ids]) + 1
-            self._keep(ids, np.diff(ends, prepend=0), len(plain))
-        if other:
-            encoded = self.tokenizer.encode([w.decode() for w in other], is_pretokenized=True, add_special_tokens=False)
-            self._keep(np.array(encoded.ids, np.uint32), np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(other)), len(other))
-
-    def _keep(self, ids: np.ndarray, sizes: np.ndarray, words: int) -> None:
-        if sizes.size != words or sizes.sum() != ids.size:
-            raise ValueError("the tokenizer does not encode word by word")
-        self.starts = np.concatenate([self.starts, self.ids.size + np.cumsum(sizes) - sizes])
-        self.sizes = np.concatenate([self.sizes, sizes])
-        self.ids = np.concatenate([self.ids, ids])
-
-    def encode(self, texts: list[bytes | None], end: int) -> list[np.ndarray]:
-        """The ids of each text (null: empty), then ``end``."""
-        if len(self.places) > REMEMBERED_WORDS:
-            self._forget()
+        #: The ids as bytes, by id.
+        size = max(self.tokenizer.get_vocab(with_added_tokens=True).values()) + 1
+        self.ids = [i.to_bytes(4, "little") for i in range(size)]
+        self.tokenize = self.tokenizer.model.tokenize
+        self.marks = {mark.encode(): self._encoded(mark) for mark in ",.;:!?"}
+        # How the tokenizer writes the bytes of a word; a text of every two-byte character has all that Latin letters have.
+        latin = "".join(map(chr, range(0x80, 0x250)))
+        written = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str(latin)[0][0]
+        self.letters = {byte: char for byte, char in zip(latin.encode(), written, strict=True)}
+        probes = ["a", "straße", "éàñç", "unbelievable"]
+        self.direct = all(self._modelled(p.encode()) == self._encoded(p) for p in probes)
+
+    def _encoded(self, word: str) -> bytes:
+        return b"".join([self.ids[i] for i in self.tokenizer.encode(word, add_special_tokens=False).ids])
+
+    def _modelled(self, word: bytes) -> bytes | None:
+        """The ids of a word of Latin letters; None for others, which the tokenizer's rules can change or split."""
+        written = word.decode().lower()
+        if not word.isalpha():
+            if not written.isalpha() or max(written) >= "\u0250":
+                return None
+            written = written.encode().decode("latin-1").translate(self.letters)
+        return b"".join([self.ids[t.id] for t in self.tokenize(written)])
+
+    def __missing__(self, word: bytes) -> bytes:
+        mark = self.marks.get(word[-1:], b"")
+        letters = self._modelled(word[:-1] if mark else word) if self.direct else None
+        ids = self._encoded(word.decode()) if letters is None else letters + mark
+        if len(self) >= REMEMBERED_WORDS:
+            self.clear()
+        self[word] = ids
+        return ids
+
+    def encode(self, text: bytes | None) -> bytes:
+        """The ids of a text; none for null."""
+        if not text:
+            return b""
         # Lower case does not change the ids, but the names of special tokens have a case.
-        split = [(t if b"<|" in t else t.lower()).split() if t else [] for t in texts]
-        found = [np.fromiter(map(self.places.get, words, repeat(-1)), np.int64, len(words)) for words in split]
-        unknown = [np.flatnonzero(at < 0).tolist() for at in found]
-        new = {words[i] for words, places in zip(split, unknown, strict=True) for i in places}
-        if new:
-            self._learn(list(new))
-        out = []
-        for words, at, places in zip(split, found, unknown, strict=True):
-            if places:
-                at[places] = [self.places[words[i]] for i in places]
-            sizes = self.sizes[at]
-            ends = np.cumsum(sizes)
-            total = int(ends[-1]) if ends.size else 0
-            ids = np.full(total + 1, end, np.uint32)
-            ids[:total] = self.ids[np.repeat(self.starts[at] - ends + sizes, sizes) + np.arange(total)]
-            out.append(ids)
-        return out
-
-
-#: What this worker process has learnt, by tokenizer file.
-_tokens: dict[str, WordTokens] = {}
+        words = (text if b"<|" in text else text.lower()).split()
+        return b"".join([self[w] for w in words])
 
 
 def token_pieces(documents: DataFrame, tokenizer: str, text: str = "text", capacity: int = 2048, end: int = 0) -> DataFrame:
@@ -100,25 +80,22 @@ def token_pieces(documents: DataFrame, tokenizer: str, text: str = "text", capac
     ``tokenizer`` is a tokenizers file that every executor can read.
     """
     rest = [c for c in documents.columns if c != text]
-    fields = StructType([StructField("token_ids", BinaryType())])
+    fields = StructType([StructField("pieces", ArrayType(BinaryType()))])
 
     def start():
-        if tokenizer not in _tokens:
-            _tokens[tokenizer] = WordTokens(tokenizer)
-        words = _tokens[tokenizer]
+        # The words go with the task, so that later stages have a worker's memory for themselves.
+        words, last, size = WordTokens(tokenizer), end.to_bytes(4, "little"), 4 * capacity
 
-        def compute(texts):
-            return [pa.array([ids.astype("<u4", copy=False).tobytes() for ids in words.encode(texts, end)], pa.binary())]
+        def cut(raw):
+            ids = words.encode(raw) + last
+            return [ids[i : i + size] for i in range(0, len(ids), size)]
 
-        return compute
+        return lambda texts: [pa.array([cut(t) for t in texts], pa.list_(pa.binary()))]
 
-    size = F.length("token_ids").cast("long")
     whole = map_texts(documents, text, fields, start)
     row = F.struct(*[F.col(f"row.`{c}`") for c in rest])
-    pieces = whole.select(row.alias("row"), "token_ids", F.explode(F.sequence(F.lit(0), F.ceil(size / (4 * capacity)).cast("int") - 1)).alias("piece"))
-    cut = F.substring("token_ids", F.col("piece") * (4 * capacity) + 1, F.lit(4 * capacity))
-    return pieces.select("row", "piece", (F.col("piece").cast("long") * capacity).alias("start"), cut.alias("token_ids")).select(
-        "row", "piece", "start", (F.length("token_ids") / 4).cast("long").alias("length"), "token_ids"
+    return whole.select(row.alias("row"), F.posexplode("pieces").alias("piece", "token_ids")).select(
+        "row", "piece", (F.col("piece").cast("long") * capacity).alias("start"), (F.length("token_ids") / 4).cast("long").alias("length"), "token_ids"
     )
 
 
