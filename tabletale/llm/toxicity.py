@@ -12,6 +12,8 @@ from tabletale.llm.common import alnum_words, in_training_fold, map_texts, stage
 
 #: Labelled documents that the models are fitted on at most, chosen by a hash of their ids.
 SAMPLE_ROWS = 8_000
+#: Documents of the sample that one task counts.
+ROWS_PER_TASK = 500
 #: Pairs and words seen less often than this use only the counts that both classes share.
 LEAST_COUNT = 4
 DISCOUNT = 0.75
@@ -136,6 +138,8 @@ def score_toxicity(documents: DataFrame, labelled: DataFrame, text: str = "text"
     """
     picked = stage(
         labelled.where("label in (0, 1)").withColumn("turn", F.xxhash64("doc_id")).orderBy("turn", "doc_id").limit(sample_rows).select("turn", "text", "label")
+        # A limit ends in one partition; the sample's texts are split and counted in several tasks.
+        .repartition(-(-sample_rows // ROWS_PER_TASK), "turn")
     )
     fitting = F.pmod("turn", F.lit(4)) != 0
     models = _counts(picked.where(fitting))
