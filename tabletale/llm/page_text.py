@@ -27,12 +27,23 @@ LANDMARKS = {"article", "main"}
 HIDDEN = {"script", "style", "noscript", "template", "svg", "iframe", "object", "canvas", "head", "title", "math", "audio", "video"}
 #: Elements that are no part of an article.
 BESIDE = {"nav", "header", "footer", "aside", "form", "button", "select", "textarea", "dialog", "menu"}
-#: Words in an element's class, id or role that name such parts.
+_PARTS = (
+    "ads?|advert|adverts|advertisement|advertising|sponsor|sponsored|promo|promotion|banner|nav|navbar|navigation|menu|breadcrumbs?|sidebar|side|footer|header|masthead|"
+    "comments?|disqus|replies|respond|cookies?|consent|gdpr|notices?|alert|popup|modal|newsletter|subscribe|signup|login|share|sharing|social|related|recommended|widget|toolbar|pagination|search"
+)
+#: Whole names in an element's class, id or role that stand for such parts, as "sidebar", "site-footer" or "comment-list";
+#: "with-sidebar" and "article-header" don't.
 BESIDE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav|navbar|navigation|menu|breadcrumbs?|sidebar|side|footer|header|masthead|"
-    r"comments?|disqus|replies|respond|cookies?|consent|gdpr|notices?|alert|popup|modal|newsletter|subscribe|signup|login|share|sharing|social|related|recommended|widget|toolbar|pagination|search)(?=$|[\s_-])",
+    rf"(?:(?:site|page|main|global|top|bottom|left|right|primary|secondary|user|reader)[_-])?(?:{_PARTS})"
+    rf"(?:[_-](?:{_PARTS}|list|box|bar|area|section|wrapper|container|block|links?|items?|form|thread|unit|slot|inner|\d+))*"
+    r"|(?:article|post|entry)[_-](?:comments?|replies|share|sharing|social|related|nav|navigation)",
     re.I,
 )
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+#: Elements that hold an article's text: they cost little.
+PROSE = HEADINGS | {
+    "p", "br", "ul", "ol", "li", "dl", "dt", "dd", "table", "caption", "thead", "tbody", "tfoot", "tr", "td", "th", "blockquote", "pre", "figure", "figcaption",
+}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 INLINE = {
     "a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd", "label", "mark", "q",
@@ -47,20 +58,25 @@ _MARKUP = re.compile(
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 
 #: A piece of a page: tag name (with a slash at its end), or "" and a text; then whether it lies beside
-#: the article and whether it lies in a landmark.
+#: the article and whether it lies in the landmark that marks the main text.
 Piece = tuple[str, str, bool, bool]
 
 
 def page_pieces(page: str) -> list[Piece]:
-    """The tags and texts of a page in order, without scripts, styles, comments and other hidden parts."""
-    pieces: list[Piece] = []
-    open_tags: list[tuple[str, bool, bool]] = []
+    """The tags and texts of a page in order, without scripts, styles, comments and other hidden parts.
+
+    An element that holds the page's first landmark is not beside the article, whatever its name. Articles mark the
+    main text; where there are none, ``main`` does.
+    """
+    pieces: list[tuple[str, str, bool, int]] = []
+    open_tags: list[tuple[str, bool, bool, int]] = []
     beside = landmark = hidden = 0
+    seen = False
     at = 0
 
     def text(end: int) -> None:
         if end > at and not hidden:
-            pieces.append(("", page[at:end], beside > 0, landmark > 0))
+            pieces.append(("", page[at:end], beside > 0, landmark))
 
     for m in _MARKUP.finditer(page):
         text(m.start())
@@ -68,30 +84,41 @@ def page_pieces(page: str) -> list[Piece]:
         name = (m[3] or "").lower()
         if not name or name in VOID:
             if name in ("br", "hr") and not hidden:
-                pieces.append((name, "", beside > 0, landmark > 0))
+                pieces.append((name, "", beside > 0, landmark))
             continue
         if not m[2]:
             names = " ".join(a or b or c for a, b, c in _NAMES.findall(m[4])) if m[4] else ""
-            apart = name in BESIDE or bool(names and name not in LANDMARKS | {"html", "body"} and BESIDE_NAMES.search(names))
-            if apart or name in HIDDEN or name in LANDMARKS:
-                open_tags.append((name, apart, name in HIDDEN))
+            named = name not in HEADINGS | {"html", "body"} and any(map(BESIDE_NAMES.fullmatch, names.split()))
+            apart = name in BESIDE or named
+            # An article counts more than a main element around it.
+            mark = 0 if apart else {"article": 1 << 16, "main": 1}.get(name, 0)
+            if mark and not seen:
+                seen = True
+                for i, (tag, around, unseen, level) in enumerate(open_tags):
+                    if around and tag not in BESIDE:
+                        open_tags[i] = (tag, False, unseen, level)
+                        beside -= 1
+            if apart or name in HIDDEN or mark:
+                open_tags.append((name, apart, name in HIDDEN, mark))
                 beside += apart
                 hidden += name in HIDDEN
-                landmark += name in LANDMARKS
+                landmark += mark
             elif any(t[0] == name for t in open_tags):
-                open_tags.append((name, False, False))
+                open_tags.append((name, False, False, 0))
         if not hidden:
-            pieces.append((name + "/" * bool(m[2]), "", beside > 0, landmark > 0))
+            pieces.append((name + "/" * bool(m[2]), "", beside > 0, landmark))
         if m[2]:
             places = [i for i, t in enumerate(open_tags) if t[0] == name]
             if places:
-                for tag, apart, unseen in open_tags[places[-1] :]:
+                for _, apart, unseen, mark in open_tags[places[-1] :]:
                     beside -= apart
                     hidden -= unseen
-                    landmark -= tag in LANDMARKS
+                    landmark -= mark
                 del open_tags[places[-1] :]
     text(len(page))
-    return pieces
+    levels = [level for name, words, apart, level in pieces if not name and not apart and words.strip()]
+    least = 1 << 16 if max(levels, default=0) >= 1 << 16 else 1
+    return [(name, words, apart, level >= least) for name, words, apart, level in pieces]
 
 
 class Weights:
@@ -103,7 +130,7 @@ class Weights:
         self.outside = 1.0
 
     def tag(self, name: str) -> float:
-        return self.tags.get(name, 0.1 if name.rstrip("/") in INLINE or name.rstrip("/") in ("p", "br") else 1.0)
+        return self.tags.get(name, 0.1 if name.rstrip("/") in INLINE | PROSE else 1.0)
 
     def region(self, pieces: list[Piece], learning: bool = False) -> tuple[int, int]:
         """The best contiguous pieces, from and up to; the first of equally good ones."""
@@ -111,7 +138,8 @@ class Weights:
         best, span, score, start = 0.0, (0, 0), 0.0, 0
         for i, (name, text, beside, landmark) in enumerate(pieces):
             if name:
-                score -= self.tag(name) if not beside else self.tag("beside " + name) if learning else 0
+                # A landmark holds nothing but the main text and what lies beside it.
+                score -= self.tag("beside " * beside + name) if learning else 0 if beside or landmark else self.tag(name)
             elif not beside or learning:
                 weight = 1.0 if landmark or not marked else self.outside
                 score += len(text.split()) * (MARGIN if learning and not landmark else weight)
@@ -144,12 +172,13 @@ def main_text(page: str | None, weights: Weights) -> str:
         return ""
     pieces = page_pieces(page)
     lo, hi = weights.region(pieces)
+    marked = any(p[3] and not p[0] for p in pieces[lo:hi])
     parts = []
-    for name, text, beside, _ in pieces[lo:hi]:
+    for name, text, beside, landmark in pieces[lo:hi]:
         if name:
             if name.rstrip("/") not in INLINE:
                 parts.append(" ")
-        elif not beside:
+        elif not beside and (landmark or not marked):
             parts.append(entities.unescape(text))
     return " ".join("".join(parts).split())
 
