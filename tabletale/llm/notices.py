@@ -13,39 +13,71 @@ from tabletale.llm.common import alnum_words, map_texts
 #: Exact phrases and their labels.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
-#: Short notices, searched with errors, and their labels.
+#: Short notices and their labels. Errors are allowed but in square brackets, whose pattern tells licences apart.
+#: Of notices that lie within a longer one, only the longer counts.
 NOTICES = {
-    "licensed under the apache license version 2 0": "apache-2.0",
+    "licensed under the apache license": "apache",
+    "licensed under the apache license version [1 0]": "apache-1.0",
+    "licensed under the apache license version [1 1]": "apache-1.1",
+    "licensed under the apache license version [2 0]": "apache-2.0",
     "released under the mit license": "mit",
+    "licensed under the mit license": "mit",
     "permission is hereby granted free of charge to any person obtaining a copy": "mit",
+    "permission to use copy modify and or distribute this software for any purpose": "isc",
     "licensed under the gnu general public license": "gpl",
-    "licensed under the gnu lesser general public license": "lgpl",
-    "licensed under the gnu affero general public license": "agpl",
+    "licensed under the gnu general public license version [2]": "gpl-2.0",
+    "licensed under the gnu general public license version [3]": "gpl-3.0",
+    "licensed under the gnu [lesser] general public license": "lgpl",
+    "licensed under the gnu [affero] general public license": "agpl",
     "licensed under the mozilla public license": "mpl",
+    "licensed under the eclipse public license": "epl",
+    "licensed under the boost software license": "bsl-1.0",
     "redistribution and use in source and binary forms with or without modification": "bsd",
-    "licensed under cc by nc": "cc-by-nc",
-    "licensed under cc by sa": "cc-by-sa",
+    "licensed under cc [by]": "cc-by",
+    "licensed under cc [by sa]": "cc-by-sa",
+    "licensed under cc [by nd]": "cc-by-nd",
+    "licensed under cc [by nc]": "cc-by-nc",
+    "licensed under cc [by nc sa]": "cc-by-nc-sa",
+    "licensed under cc [by nc nd]": "cc-by-nc-nd",
     "licensed under the creative commons attribution": "cc-by",
+    "licensed under the creative commons attribution [share ?alike]": "cc-by-sa",
+    "licensed under the creative commons attribution [no ?deriv(?:ative)?s]": "cc-by-nd",
+    "licensed under the creative commons attribution [non ?commercial]": "cc-by-nc",
+    "licensed under the creative commons attribution [non ?commercial share ?alike]": "cc-by-nc-sa",
+    "licensed under the creative commons attribution [non ?commercial no ?deriv(?:ative)?s]": "cc-by-nc-nd",
     "released into the public domain": "public-domain",
+    "this is free and unencumbered software released into the public domain": "unlicense",
     "all rights reserved": "reserved",
+    "copyright [(?:19|20)[0-9]{2}]": "copyright",
+    "copyright c [(?:19|20)[0-9]{2}]": "copyright",
+    "copyright © [(?:19|20)[0-9]{2}]": "copyright",
 }
 
 #: One edit is allowed for so many characters of a notice.
 CHARACTERS_PER_ERROR = 12
 
 
+#: Characters of the longest text that a pattern in square brackets matches.
+LONGEST_EXACT = 40
+
+
 class Notice:
     """One notice: its seeds, and a pattern that allows its errors."""
 
     def __init__(self, words: str, label: str) -> None:
         self.label = label
-        self.errors = len(words) // CHARACTERS_PER_ERROR
-        self.length = len(words)
+        # Bytes as characters, like the texts.
+        before, _, rest = words.encode().decode("latin-1").partition("[")
+        exact, _, after = rest.rpartition("]")
+        self.errors = len(before + after) // CHARACTERS_PER_ERROR
+        #: How far a match can reach from the notice's start.
+        self.length = len(before + after) + LONGEST_EXACT * bool(exact)
+        # With at most ``errors`` edits before the exact part, one of these pieces occurs unchanged.
         pieces = self.errors + 1
-        cuts = [round(i * len(words) / pieces) for i in range(pieces + 1)]
-        #: With at most ``errors`` edits, one of these pieces occurs unchanged.
-        self.seeds = [(words[a:b].encode(), a) for a, b in zip(cuts, cuts[1:])]
-        self.pattern = regex.compile(rf"(?be)\b(?:{regex.escape(words)}){{e<={self.errors}}}\b")
+        cuts = [round(i * len(before) / pieces) for i in range(pieces + 1)]
+        self.seeds = [(before[a:b].encode("latin-1"), a) for a, b in zip(cuts, cuts[1:])]
+        fuzzy = lambda part: rf"(?:{regex.escape(part)}){{e<={self.errors}}}" if part else ""
+        self.pattern = regex.compile(rf"(?be)\b(?:{fuzzy(before)}{exact and f'(?:{exact})'}{fuzzy(after)})(?!\S)")
 
     def find(self, text: bytes) -> list[tuple[int, int, int]]:
         """Start, end and errors of each occurrence, by bytes of normalised text."""
@@ -56,12 +88,17 @@ class Notice:
                 if not any(a <= at < b for a, b, _ in found):
                     low = max(0, at - offset - self.errors - 1)
                     window = text[low : at - offset + self.length + self.errors + 1].decode("latin-1")
-                    if match := self.pattern.search(window):
+                    if (match := self.pattern.search(window)) and sum(match.fuzzy_counts) <= self.errors:
                         found.append((low + match.start(), low + match.end(), sum(match.fuzzy_counts)))
                 at = text.find(seed, at + 1)
         return sorted(set(found))
 
 
+def outermost(found: list[tuple[str, int, int, int]]) -> list[tuple[str, int, int, int]]:
+    """The notices (label, start, end, errors) that don't lie within a longer one."""
+    return [x for x in found if not any(y[1] <= x[1] and x[2] <= y[2] and y[2] - y[1] > x[2] - x[1] for y in found)]
+
+
 def occurrences(text: bytes, phrase: bytes) -> list[int]:
     """Word positions at which ``phrase`` stands in text that is padded with spaces."""
     places, at, words, last = [], text.find(phrase), 0, 0
@@ -98,11 +135,8 @@ def scan_notices(documents: DataFrame, text: str = "text") -> DataFrame:
             words = alnum_words(raw)
             flat = b" " + b" ".join(words) + b" "
             exact = [{"label": label, "word": at} for phrase, label in phrases for at in occurrences(flat, phrase)]
-            fuzzy = [
-                {"label": n.label, "first_word": flat.count(b" ", 0, a) - 1, "last_word": flat.count(b" ", 0, b) - 1, "errors": e}
-                for n in notices
-                for a, b, e in n.find(flat)
-            ]
+            found = outermost([(n.label, *place) for n in notices for place in n.find(flat)])
+            fuzzy = [{"label": label, "first_word": flat.count(b" ", 0, a) - 1, "last_word": flat.count(b" ", 0, b) - 1, "errors": e} for label, a, b, e in found]
             return len(words), exact, fuzzy
 
         def compute(texts):
