@@ -22,6 +22,8 @@ from tabletale.session import ensure_checkpoint_dir
 BLOCK_CAPTURES = 2000
 #: Smaller payloads are always stored whole.
 LEAST_REVISIT_BYTES = 1000
+#: Bytes of an archive that one task reads.
+STRETCH = 1 << 24
 CAPTURED = "2000-01-01T00:00:00Z"
 
 _URL = re.compile(r"^(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)(:\d+)?([^#]*)", re.I)
@@ -247,7 +249,10 @@ def read_archives(index: DataFrame, folder: str) -> DataFrame:
             file.close()
 
     captures = index.repartition("file").mapInArrow(list_captures, "file string, offset long, length long")
-    spread = captures.repartition("file", F.floor(F.col("offset") / (1 << 24))).sortWithinPartitions("file", "offset")
+    # The rows are few bytes each, so Spark would merge their partitions; the archives' bytes decide how many tasks read.
+    stretches = captures.withColumn("stretch", F.floor(F.col("offset") / STRETCH))
+    tasks = stretches.select("file", "stretch").distinct().count()
+    spread = stretches.repartition(max(1, tasks), "file", "stretch").sortWithinPartitions("file", "offset").drop("stretch")
     return spread.mapInArrow(read, "page string, payload_bytes long, payload_digest string, record_type string, refers_to string")
 
 

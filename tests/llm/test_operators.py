@@ -71,6 +71,15 @@ def test_packing_is_gapless_and_keeps_all_tokens(documents):
         assert [at for at, _ in sorted(parts)] == ends[:-1] and ends[-1] <= 64
 
 
+def test_every_character_has_the_ids_of_the_tokenizer():
+    words = packing.WordTokens(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    assert words.direct
+    characters = [chr(i) for i in range(0x30000) if not 0xD800 <= i < 0xE000]
+    texts = ["".join(f"{c} a{c}b x{c}. {c}," for c in characters[i : i + 8]) for i in range(0, len(characters), 8)]
+    expected = words.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+    assert [t for t, e in zip(texts, expected, strict=True) if np.frombuffer(words.encode(t.encode()), "<u4").tolist() != e.ids] == []
+
+
 def test_fullest_combination_leaves_the_least_room():
     assert packing.fullest_combination({7: 1, 5: 2, 2: 1, 1: 1}, 10) == {7: 1, 2: 1, 1: 1}
     assert packing.fullest_combination({6: 3}, 10) == {6: 1}
@@ -191,6 +200,41 @@ def test_page_text(spark):
     assert {r.row.page_id: r.text for r in page_text.extract_text(pages).collect()} == {1: "Head & line One two three four", 2: "", 3: "", 4: "plain", 5: ""}
 
 
+def test_versions_and_variants_of_licences_are_told_apart(documents):
+    texts = {
+        "Licenced under the Apache License, Version 1.1": {"apache-1.1"},
+        "licensed under the Apache Licence, version 2.0": {"apache-2.0"},
+        "licensed under the Apache License, version 3.0": {"apache"},
+        "Licensed under CC BY-ND": {"cc-by-nd"},
+        "Licensed under CC-BY-NC-SA 4.0": {"cc-by-nc-sa"},
+        "Licensed under the Creative Comons Attribution-NonCommercial 4.0": {"cc-by-nc"},
+        "Licensed under the Creative Commons Attribution 4.0": {"cc-by"},
+        "licensed under the GNU Lesser General Public License": {"lgpl"},
+        "licensed under the GNU General Public License, version 3": {"gpl-3.0"},
+        "Copyright (c) 2021 A. Name": {"copyright"},
+        "Copyright © 1999 A. Name": {"copyright"},
+        "Copyright law of 2021": set(),
+    }
+    found = notices.scan_notices(documents(list(enumerate(texts)))).collect()
+    assert {r.row.text: {n.label for n in r.notices} for r in found} == texts
+
+
+@pytest.mark.parametrize(
+    ("page", "text"),
+    [
+        ('<div class="layout with-sidebar"><article><p>One two</article></div><div class="sidebar">Links', "One two"),
+        ('<section class="search-engines"><p>How engines rank pages</p></section><div class="search-box">Find', "How engines rank pages"),
+        ('<div id="sidebar"><main><p>Text in an odd place</main></div>', "Text in an odd place"),
+        ('<article><h1 class="article-header">Title</h1><ul><li>a<li>b</ul><p>text</p><table><tr><td>1<td>2</table></article>', "Title a b text 1 2"),
+        ("<div><p>First words of it</p><ul><li>x</li><li>y</li></ul><p>last words</p></div>", "First words of it x y last words"),
+        ('<main><p>Intro</p><article>Body</article><div>More to read here</div></main><article class="comment">I disagree with all of it</article>', "Body"),
+        ('<div class="site-header">Shop</div><div class="post">Some text</div><div class="comment-list"><p>First!</p></div>', "Some text"),
+    ],
+)
+def test_articles_of_several_layouts_are_whole(page, text):
+    assert page_text.main_text(page, page_text.Weights()) == text
+
+
 def test_archives_round_trip(spark, tmp_path):
     same = "<p>" + "é" * 1200
     rows = [(1, "http://a.example/x", same), (2, "http://b.example/", same), (3, None, None), (4, "http://a.example/x", "small"), (5, "//a.example/y z\n", "small")]
