@@ -12,6 +12,7 @@ from tabletale.operators.quality import validate_source_schemas
 from tabletale.plans.profiles import ColumnInfo
 from tabletale.sources.tables import SchemaMismatch
 
+
 def lines(build, table):
     return sorted(r.line for r in build.rendered(build.plan(table)).collect())
 
