@@ -2,6 +2,7 @@
 
 import os
 import random
+from zlib import crc32
 
 import numpy as np
 import pytest
@@ -114,18 +115,34 @@ def test_language_model_beats_single_words_on_held_out_texts(documents):
     assert np.allclose((10.0 ** model.table.astype(float)).sum(axis=1), 1, atol=1e-3)
 
 
-def test_line_keys_equal_a_direct_count_of_smallest_hashes(spark):
-    bodies = [" ".join(f"w{i * i % 97}" for i in range(n)) for n in (1, 8, 127, 128, 300)]
-    rows = [(i, body) for i, body in enumerate(bodies)] * 3
-    found = {r.line: (r.sketch, r["keys"]) for r in line_dedup.line_keys(spark.createDataFrame(rows, "line long, body string")).collect()}
-    n = line_dedup.KEYS * line_dedup.KEY_HASHES
-    words = spark.createDataFrame([(i, w) for i, body in enumerate(bodies) for w in body.split()], "line long, word string")
-    hashes = words.selectExpr("line", *[f"xxhash64(xxhash64(word), {k}) as h{k}" for k in range(n)]).collect()
-    for i, body in enumerate(bodies):
-        least = [min(r[f"h{k}"] for r in hashes if r.line == i) for k in range(n)]
-        sketch, keys = found[i]
-        assert sketch.size == len(body) and len(set(keys)) == line_dedup.KEYS
-        assert b"".join((x % (1 << 64)).to_bytes(8, "little") for x in sketch[1:])[:n] == bytes(h % 256 for h in least)
+def test_split_lines_have_the_smallest_hashes_of_their_words(spark):
+    bodies = [" ".join(f"w{i * i % 97}" for i in range(n)) for n in (3, 8, 127, 300)]
+    rows = [(7, 1, 2, "\n--\n".join(bodies).upper()), (None, 1, 2, None), (8, 1, 2, "")]
+    found = line_dedup.split_lines(spark.createDataFrame(rows, "id long, mark long, second_mark int, text string")).collect()
+    assert [(r.id, r.at, r.body, r.size) for r in found] == [(7, 2 * i, body, len(body)) for i, body in enumerate(bodies)]
+    assert found[0]["keys"] is None
+    for r in found[1:]:
+        words = [crc32(w.encode()) for w in set(r.body.split())]
+        least = np.array([min(line_dedup.smallest_hashes([w], [0])[0, k] for w in words) for k in range(line_dedup.KEYS * line_dedup.KEY_HASHES)])
+        sketch = b"".join((r[c] % (1 << 64)).to_bytes(8, "little") for c in line_dedup.SKETCH[1:])
+        assert sketch[: len(least)] == bytes(int(h) % 256 for h in least)
+        assert r["keys"] == line_dedup.line_keys(least[None])[0][0].tolist() and len(set(r["keys"])) == line_dedup.KEYS
+
+
+def test_edit_distances_match_the_distance_table():
+    def distance(a, b):
+        row = list(range(len(b) + 1))
+        for i, x in enumerate(a, 1):
+            last, row = row, [i]
+            for j, y in enumerate(b, 1):
+                row.append(min(last[j] + 1, row[-1] + 1, last[j - 1] + (x != y)))
+        return row[-1]
+
+    rng = random.Random(5)
+    texts = ["".join(rng.choice("abé") for _ in range(rng.randrange(15))) for _ in range(800)]
+    for a, b in zip(texts[::2], texts[1::2], strict=True):
+        assert line_dedup.edit_distance(a, b) == distance(a, b)
+        assert line_dedup.similar_texts(a, b) == (distance(a, b) <= int(max(len(a), len(b)) * line_dedup.EDITS))
 
 
 def test_a_line_with_a_changed_word_is_removed_at_every_length(documents):
