@@ -416,11 +416,15 @@ def preview_corpus(spark: SparkSession, folder: str, schema: str = DEFAULT_SCHEM
     return preview_files(_build(spark, folder, schema)).select("filename", "text")
 
 
-def dry_run_schema(spark: SparkSession, folder: str, schema: str = DEFAULT_SCHEMA) -> DataFrame:
-    """Per relation: definition file and text, first document or memory sample."""
+def dry_run_schema(spark: SparkSession, folder: str, schema: str = DEFAULT_SCHEMA, out_folder: str | None = None) -> DataFrame:
+    """Per relation: definition file and text, first document or memory sample.
+
+    The texts are also written as markdown files into ``out_folder``, or a new
+    folder beside the session's checkpoints.
+    """
     from tabletale.operators.preview import dry_run
 
-    return dry_run(_build(spark, folder, schema))
+    return dry_run(_build(spark, folder, schema), out_folder or f"{ensure_checkpoint_dir(spark).rstrip('/')}/preview-{uuid.uuid4().hex}")
 
 
 # -- checks -----------------------------------------------------------------------
@@ -468,6 +472,15 @@ def reconcile_statuses(spark: SparkSession, folder: str, schema: str = DEFAULT_S
     return audit.reconcile_statuses(ids, _read(spark, folder, "index_statuses"), b.options.require_graph)
 
 
+def search_documents(spark: SparkSession, folder: str, schema: str = DEFAULT_SCHEMA) -> DataFrame:
+    """For every support ticket, the five documents of the corpus that are most relevant to its subject."""
+    from tabletale.operators.search import most_relevant
+
+    documents = _build(spark, folder, schema).corpus().where("item_kind = 'document'").select(F.col("id").alias("document_id"), "text")
+    tickets = _read(spark, folder, "support_tickets").select(F.col("ticket_id").alias("question_id"), F.col("subject").alias("text"))
+    return most_relevant(documents, tickets).withColumnRenamed("question_id", "ticket_id")
+
+
 def store_repairs(spark: SparkSession, folder: str, schema: str = DEFAULT_SCHEMA) -> DataFrame:
     """What to send, link again, wait for or delete so that the store matches the corpus."""
     b = _build(spark, folder, schema)
@@ -545,7 +558,7 @@ def stream_activity_records(spark: SparkSession, folder: str, table: str = "acti
     b = _build(spark, folder, schema)
     root = _stream_folder(spark, "activity", root)
     streams._run(streams.activity_records(b, table, f"{root}/sink", f"{root}/checkpoint"))
-    return streams.activity_result(b, table, f"{root}/sink")
+    return streams.activity_result(b, table, f"{root}/sink").drop("first_run")
 
 
 def stream_status_settlement(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:

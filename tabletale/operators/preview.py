@@ -16,6 +16,7 @@ from tabletale.operators.corpus import CorpusBuild, union_all
 from tabletale.operators.pack import record_documents, segment_documents
 from tabletale.operators.render import sort_order
 from tabletale.plans.profiles import TablePlan
+from tabletale.session import reliable_checkpoint
 
 
 def first_document(build: CorpusBuild, plan: TablePlan) -> DataFrame:
@@ -75,6 +76,7 @@ def dry_run(build: CorpusBuild, out_folder: str | None = None) -> DataFrame:
         "definition_file", "definition_text", "sample_file", "sample_text",
     )
     if out_folder is not None:
+        result = reliable_checkpoint(result)
         files = result.select(F.col("definition_file").alias("filename"), F.col("definition_text").alias("text")).unionByName(
             result.filter(F.col("sample_file").isNotNull()).select(
                 F.col("sample_file").alias("filename"), F.col("sample_text").alias("text")

@@ -6,7 +6,8 @@ progress (and any state) in a checkpoint folder, and writes exactly once:
 * ``episode_lines``: render each arriving row to its episode line (no
   state; the file sink's log makes output exactly once across restarts);
 * ``activity_records``: count copies of each distinct row with a stateful
-  aggregation, however far apart they arrive, and render each distinct row;
+  aggregation, however far apart they arrive, and render each distinct row
+  with the run in which it first came;
 * ``status_settlement``: keep each item's chosen latest poll in state, so a
   poll arriving after a newer one never replaces it;
 * ``delivery_totals``: drop repeated receipts in state and keep running
@@ -70,9 +71,13 @@ def activity_records(
     sink: str,
     checkpoint: str,
     available_now: bool = True,
+    run: int = 1,
 ) -> StreamingQuery:
     """Start counting copies of each distinct row (all columns equal).
 
+    ``run`` numbers the starts of the stream with the same ``checkpoint``; a
+    row keeps the number under which it first came.
+
     Files may arrive in any order, so no row is ever too late: the counts stay
     in the state store, which keeps them on disk.
     """
@@ -80,19 +85,20 @@ def activity_records(
     plan = build.plan(table)
     cols = plan.column_names
     counts = _stream(build, plan).groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
-    writer = counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(_batch_writer(sink))
+    counted = counts.withColumn("_run", F.lit(run))
+    writer = counted.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(_batch_writer(sink))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
 
 def activity_result(build: CorpusBuild, table: str, sink: str) -> DataFrame:
-    """Final rows of ``activity_records``: latest count per distinct row, rendered."""
+    """Final rows of ``activity_records``: latest count and ``first_run`` per distinct row, rendered."""
     plan = build.plan(table)
     cols = plan.column_names
     updates = build.spark.read.parquet(sink)
-    latest = updates.groupBy(*cols).agg(F.max("copies").alias("copies"))
-    rendered = render(plan, latest, keep=["copies"])
-    return rendered.select("record_key", "line", F.col("copies").cast("long").alias("copies"))
+    latest = updates.groupBy(*cols).agg(F.max("copies").alias("copies"), F.min("_run").alias("first_run"))
+    rendered = render(plan, latest, keep=["copies", "first_run"])
+    return rendered.select("record_key", "line", F.col("copies").cast("long").alias("copies"), "first_run")
 
 
 def status_settlement(

@@ -8,9 +8,12 @@ from types import SimpleNamespace
 
 import pytest
 
+from tabletale.operators import quality
+from tabletale.operators.corpus import CorpusBuild
+from tabletale.operators.preview import dry_run
 from tabletale.operators.quality import validate_source_schemas
 from tabletale.plans.profiles import ColumnInfo
-from tabletale.sources.tables import SchemaMismatch
+from tabletale.sources.tables import SchemaMismatch, TableSource
 
 
 def lines(build, table):
@@ -74,3 +77,21 @@ def test_a_missing_required_column_stops_the_validation(build):
     assert {r.column_name: r.in_file for r in validated(True).collect()} == {"id": True, "label": True, "colour": False}
     with pytest.raises(SchemaMismatch, match="colour"):
         validated(False)
+
+
+def test_keys_of_different_rows_collide(build, spark):
+    # ``tags`` has a column called ``label``; equal rows alone are no collision.
+    found = [tuple(r) for r in quality.key_collisions(build).collect()]
+    assert found == []
+    rows = [(1, "a"), (1, "b"), (1, "b"), (2, "c"), (2, "c"), (None, None)]
+    source = TableSource(spark, build.folder)
+    changed = CorpusBuild(spark, build.folder, "demo", source=source)
+    changed._frames["tags"] = spark.createDataFrame(rows, "id long, label string")
+    assert [tuple(r) for r in quality.key_collisions(changed).collect()] == [("tags", "1", 3, 2)]
+
+
+def test_previews_are_written_as_files(build, tmp_path):
+    files = {r.definition_file: r.definition_text for r in dry_run(build, str(tmp_path)).collect()}
+    written = {p.name: p.read_text() for p in tmp_path.glob("*.md")}
+    assert "demo.tags (table definition).md" in files and files.items() <= written.items()
+    assert written["demo.people (memory sample).md"].startswith("people/1 is a ")

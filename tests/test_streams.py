@@ -7,6 +7,7 @@ import pytest
 from tabletale import jobs
 from tabletale.operators.corpus import CorpusBuild
 from tabletale.operators.snapshot import DuplicateIds, assert_unique_ids
+from tabletale.streaming import jobs as streams
 
 RELATIONS = "rel_oid long, schema_name string, table_name string, relkind string, is_partition boolean, comment string, view_definition string"
 COLUMNS = "rel_oid long, schema_name string, table_name string, ordinal_position int, column_name string, data_type string, is_nullable string, column_default string"
@@ -40,6 +41,18 @@ def test_rows_in_any_order_and_after_a_restart_are_counted(spark, folder):
     assert again[0][0].startswith("log/") and "both" in again[0][0]
 
 
+def test_a_row_keeps_the_run_in_which_it_first_came(spark, folder):
+    build = CorpusBuild(spark, folder, "shop")
+    day = lambda n: dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(days=n)
+    found = []
+    for run, rows in enumerate([[("old", day(0)), (None, day(1))], [("old", day(0)), ("new", day(0))], []], 1):
+        if rows:
+            spark.createDataFrame(rows, "action string, received_at timestamp").write.mode("append").parquet(f"{folder}/log.parquet")
+        streams._run(streams.activity_records(build, "log", f"{folder}/sink", f"{folder}/state", run=run))
+        found.append(sorted((r.copies, r.first_run) for r in streams.activity_result(build, "log", f"{folder}/sink").collect()))
+    assert found == [[(1, 1), (1, 1)], [(1, 1), (1, 2), (2, 1)], [(1, 1), (1, 2), (2, 1)]]
+
+
 def test_repeated_ids_fail(spark):
     items = spark.createDataFrame([("a",), ("b",), ("a",)], "id string")
     with pytest.raises(DuplicateIds):
