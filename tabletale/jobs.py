@@ -472,6 +472,13 @@ def reconcile_statuses(spark: SparkSession, folder: str, schema: str = DEFAULT_S
     return audit.reconcile_statuses(ids, _read(spark, folder, "index_statuses"), b.options.require_graph)
 
 
+def account_histories(spark: SparkSession, folder: str) -> DataFrame:
+    """Every account's documents with all records of both schemas that lead to it."""
+    from tabletale.operators.histories import histories
+
+    return histories(shop_and_support(spark, folder), "shop.accounts")
+
+
 def search_documents(spark: SparkSession, folder: str, schema: str = DEFAULT_SCHEMA) -> DataFrame:
     """For every support ticket, the five documents of the corpus that are most relevant to its subject."""
     from tabletale.operators.search import most_relevant

@@ -1,6 +1,7 @@
 """Incremental migration, snapshots, repairs and corpora of two schemas, on rows worked out by hand. All of them are made up."""
 
 import datetime as dt
+from collections import Counter
 
 import pytest
 
@@ -8,6 +9,7 @@ from tabletale.operators.audit import store_repairs
 from tabletale.operators.corpus import CorpusBuild
 from tabletale.operators.database import DatabaseBuild, migrate_database, missing_parents
 from tabletale.operators.delivery import deliver
+from tabletale.operators.histories import histories
 from tabletale.operators.migrate import migrate_changes
 from tabletale.operators.snapshot import Snapshots, UnknownVersion, text_changes
 from tabletale.options import Options
@@ -113,3 +115,42 @@ def test_skipped_tables_stay_part_of_the_database(build, catalog, spark):
     assert part["pg::demo.people::table"].relations == ["pg::demo.links::table", "pg::demo.visits::table"]
     with pytest.raises(NothingSelected):
         DatabaseBuild(spark, build.folder, catalog, {"demo": ""}, Options(include=("none",))).corpus()
+
+
+def test_histories_hold_every_row_that_leads_to_a_person(build, catalog, spark):
+    both = DatabaseBuild(spark, build.folder, catalog, {"demo": "", "desk": "desk_"}, Options(batch_size=3))
+    found = {(r.collection, r.doc_index): (r.row_count, r.text) for r in histories(both, "demo.people").collect()}
+    line = {r.label: r.line for b in both.builds for p in b.plans if p.table != "people" for r in b.rendered(p).collect() if r.label != "tags/1" or p.schema == "desk"}
+    # The visit with a time comes first; the others follow by text. The third ticket's person is missing.
+    first = [line["visits/2"], *sorted([line["links/1-1"], line["tags/1"], line["visits/1"]])]
+    assert found == {
+        ("people:1", 0): (3, "\n".join(first[:3]) + "\n"), ("people:1", 1): (1, first[3] + "\n"), ("people:2", 0): (1, line["links/2-null"] + "\n"),
+    }
+    assert histories(both, "desk.tags").count() == 0
+
+
+def test_histories_follow_several_steps(spark, data_dir):
+    from tabletale.jobs import account_histories
+
+    folder = f"{data_dir}/sf0.001"
+    read = lambda t: spark.read.parquet(f"{folder}/{t}.parquet").collect()
+    known = {r.account_id for r in read("accounts")}
+    buyers, owners, expected = {}, {}, Counter()
+    for r in read("purchases"):
+        buyers.setdefault(r.purchase_id, set()).update({r.account_id} & known)
+        expected.update({r.account_id} & known)
+    for r in read("support_tickets"):
+        reached = ({r.account_id} & known) | buyers.get(r.purchase_id, set())
+        owners.setdefault(r.ticket_id, set()).update(reached)
+        expected.update(reached)
+    for r in read("wishlists"):
+        expected.update({r.account_id} & known)
+    for r in read("purchase_lines"):
+        expected.update(buyers.get(r.purchase_id, ()))
+    for r in read("support_ticket_products"):
+        expected.update(owners.get(r.ticket_id, ()))
+    found = Counter()
+    for r in account_histories(spark, folder).collect():
+        assert r.text.count("\n") == r.row_count and len(r.text.encode()) <= 24000
+        found[int(r.collection.removeprefix("accounts:"))] += r.row_count
+    assert found == expected
