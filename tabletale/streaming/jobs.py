@@ -34,8 +34,8 @@ from tabletale.plans.profiles import TablePlan
 from tabletale.sources.tables import TableSource
 
 
-def _stream(build: CorpusBuild, plan: TablePlan, max_files: int = 1) -> DataFrame:
-    return build.source.stream(plan, max_files=max_files)
+def _stream(build: CorpusBuild, plan: TablePlan) -> DataFrame:
+    return build.source.stream(plan)
 
 
 def keep_state_on_disk(spark: SparkSession) -> None:

@@ -1,6 +1,7 @@
 """Streams over a table of several part files, stopped and started again."""
 
 import datetime as dt
+from pathlib import Path
 
 import pytest
 
@@ -65,3 +66,22 @@ def test_views_see_tables_that_are_not_selected(spark, data_dir):
     build = CorpusBuild(spark, f"{data_dir}/sf0.001", "shop", Options(skip=("accounts",)))
     assert "accounts" not in [p.table for p in build.plans]
     assert build.frame(build.plan("purchase_summary")).count() > 0
+
+
+def batches(root, name="batch="):
+    """The batches that a stream has written."""
+    return sorted(p.name for p in Path(root).iterdir() if p.name.startswith(name))
+
+
+def in_files(rows, schema, spark, table):
+    """Writes each of the rows to a file of its own."""
+    for row in rows:
+        spark.createDataFrame([row], schema).coalesce(1).write.mode("append").parquet(table)
+
+
+def test_documents_are_rebuilt_once_for_all_waiting_files(spark, folder):
+    rows = [(name, dt.datetime(2024, 1, day, tzinfo=dt.timezone.utc)) for day, name in enumerate("cab", 1)]
+    in_files(rows, "action string, received_at timestamp", spark, f"{folder}/log.parquet")
+    found = jobs.stream_episode_documents(spark, folder, "log", root=f"{folder}/state").collect()
+    assert [r.row_count for r in found] == [3]
+    assert len(batches(f"{folder}/state/out/documents", "v")) == 1
