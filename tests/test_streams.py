@@ -85,3 +85,10 @@ def test_documents_are_rebuilt_once_for_all_waiting_files(spark, folder):
     found = jobs.stream_episode_documents(spark, folder, "log", root=f"{folder}/state").collect()
     assert [r.row_count for r in found] == [3]
     assert len(batches(f"{folder}/state/out/documents", "v")) == 1
+
+
+def test_waiting_log_files_are_counted_in_one_batch(spark, folder):
+    rows = [("same", dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc))] * 3
+    in_files(rows, "action string, received_at timestamp", spark, f"{folder}/log.parquet")
+    assert [r.copies for r in jobs.stream_activity_records(spark, folder, "log", root=f"{folder}/state").collect()] == [3]
+    assert len(batches(f"{folder}/state/sink")) == 1
