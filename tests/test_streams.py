@@ -92,3 +92,10 @@ def test_waiting_log_files_are_counted_in_one_batch(spark, folder):
     in_files(rows, "action string, received_at timestamp", spark, f"{folder}/log.parquet")
     assert [r.copies for r in jobs.stream_activity_records(spark, folder, "log", root=f"{folder}/state").collect()] == [3]
     assert len(batches(f"{folder}/state/sink")) == 1
+
+
+def test_waiting_polls_are_settled_in_one_batch(spark, tmp_path):
+    polls = [("a", status, None, dt.datetime(2024, 1, day, tzinfo=dt.timezone.utc)) for day, status in ((2, "completed"), (3, "errored"), (1, "queued"))]
+    in_files(polls, "item_id string, status string, error_message string, polled_at timestamp", spark, f"{tmp_path}/index_statuses.parquet")
+    assert [r.status for r in jobs.stream_status_settlement(spark, str(tmp_path), root=f"{tmp_path}/state").collect()] == ["errored"]
+    assert len(batches(f"{tmp_path}/state/sink")) == 1
