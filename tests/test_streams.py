@@ -99,3 +99,12 @@ def test_waiting_polls_are_settled_in_one_batch(spark, tmp_path):
     in_files(polls, "item_id string, status string, error_message string, polled_at timestamp", spark, f"{tmp_path}/index_statuses.parquet")
     assert [r.status for r in jobs.stream_status_settlement(spark, str(tmp_path), root=f"{tmp_path}/state").collect()] == ["errored"]
     assert len(batches(f"{tmp_path}/state/sink")) == 1
+
+
+def test_waiting_receipts_are_added_up_in_one_batch(spark, data_dir, tmp_path):
+    receipts = spark.read.parquet(f"{data_dir}/sf0.001/delivery_receipts.parquet")
+    for part in range(3):
+        receipts.where(f"pmod(hash(item_id), 3) = {part}").coalesce(1).write.mode("append").parquet(f"{tmp_path}/delivery_receipts.parquet")
+    found = jobs.stream_delivery_totals(spark, str(tmp_path), root=f"{tmp_path}/state").collect()
+    assert sorted(found) == sorted(jobs.delivery_report(spark, f"{data_dir}/sf0.001").collect())
+    assert len(batches(f"{tmp_path}/state/sink")) == 1
