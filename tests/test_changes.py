@@ -4,7 +4,9 @@ import datetime as dt
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
+from tabletale.operators import delivery
 from tabletale.operators.audit import store_repairs
 from tabletale.operators.corpus import CorpusBuild
 from tabletale.operators.database import DatabaseBuild, migrate_database, missing_parents
@@ -59,6 +61,27 @@ def test_every_attempt_has_a_receipt(spark, tmp_path):
     assert found == [("d0", 1, None, True), ("d1", 1, "status 503", False), ("d1", 2, "status 503", False), ("d1", 3, "status 503", True)]
 
 
+def test_requests_are_sorted_in_small_parts_and_sent_in_order(spark, tmp_path):
+    log = tmp_path / "sent"
+
+    def answer(request):
+        with log.open("a") as file:
+            file.write(f"{request['ids'][0]}\n")
+        return 200, [{"result_id": "x"}]
+
+    columns = "phase int, table_name string, request_no long, request_type string, ids array<string>, payload string, ks array<long>, _position int"
+    rows = [(2, f"t{p}", i, "memory", [f"{p}-{i:02d}"], "{}", [i], p) for p in (2, 1) for i in range(19, -1, -1)]
+    rows.append((1, None, 0, "knowledge", ["0-00"], "{}", [0], 1))
+    parts = []
+    real = delivery.reliable_checkpoint
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(delivery, "reliable_checkpoint", lambda df: parts.append(real(df)) or parts[-1])
+        receipts = deliver(spark.createDataFrame(rows, columns), answer, str(tmp_path / "receipts"), concurrency=1)
+    assert receipts.count() == 41
+    assert log.read_text().split() == sorted(r[4][0] for r in rows)
+    assert parts[-1].groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 20
+
+
 def test_repairs_take_the_first_action_that_applies(spark):
     t = [dt.datetime(2024, 1, d, tzinfo=dt.timezone.utc) for d in (1, 2)]
     corpus = spark.createDataFrame([(i, "memory" if i == "m" else "document") for i in "abcdefm"], "id string, item_kind string")
