@@ -6,6 +6,7 @@ from zlib import crc32
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tabletale.llm import archive, decontamination, language_model, line_dedup, notices, packing, page_text, quality, simhash, toxicity
 from tabletale.llm.components import connected_components
@@ -166,6 +167,17 @@ def test_repeated_lines_keep_their_first_occurrence(documents):
     assert variant != a and line_dedup.without_repeated_lines(documents([])).count() == 0
 
 
+def test_similar_lines_with_a_common_key_are_never_apart(spark):
+    # Made-up lines: pairs that differ in a word, and all share one made-up key.
+    pairs = [(line, line.replace(line.split()[10], "zz", 1)) for line in (prose(i, 20) for i in range(40))]
+    split = line_dedup.split_lines(spark.createDataFrame([(i, i, i, line) for i, line in enumerate(sum(pairs, ()))], "id long, mark long, second_mark int, text string"))
+    numbers = {r.line: r.id for r in split.select("line", "id").collect()}
+    groups = {}
+    for r in line_dedup.similar_lines(split.withColumn("keys", F.array(F.lit(1).cast("long")))).collect():
+        groups.setdefault(r.component, []).append(numbers[r.node])
+    assert sorted(sorted(g) for g in groups.values()) == [[2 * i, 2 * i + 1] for i in range(len(pairs))]
+
+
 def test_short_lines_go_if_they_are_equal(documents):
     # Made-up short lines, one of them in a script without spaces.
     rows = [(1, "Read more\n\n---\n山川草木"), (2, "read more!\n\n---\n山川草木\nread less")]
