@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, StructType
 
-from tabletale.llm.common import alnum_words, map_texts, stage_columns
+from tabletale.llm.common import alnum_words, map_texts
+from tabletale.session import stage_columns
 
 #: Characters of items that are searched in one pass; more are searched in several.
 ITEM_CHARS = 1 << 20

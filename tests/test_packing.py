@@ -72,3 +72,16 @@ def test_numbering_with_hot_key_and_groups(spark):
         by_group.setdefault(k, []).append(v)
     for r in grouped:
         assert by_group[r.k].index(r.v) + 1 == r.n
+
+
+def test_numbering_computes_the_rows_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    def doubled(v: int) -> int:
+        computed.add(1)
+        return 2 * v
+
+    rows = spark.range(500).select(F.udf(doubled, "long")("id").alias("v"))
+    numbered = number_rows(rows, ["v"], name="n", num_partitions=5)
+    assert sorted((r.n, r.v) for r in numbered.collect()) == [(i + 1, 2 * i) for i in range(500)]
+    assert computed.value == 500
