@@ -13,7 +13,7 @@ from tabletale.operators.database import DatabaseBuild, migrate_database, missin
 from tabletale.operators.delivery import deliver
 from tabletale.operators.histories import histories
 from tabletale.operators.migrate import migrate_changes
-from tabletale.operators.snapshot import Snapshots, UnknownVersion, text_changes
+from tabletale.operators.snapshot import Snapshots, UnknownVersion, changes, text_changes
 from tabletale.options import Options
 from tabletale.plans.classify import NothingSelected
 from tabletale.sources.catalog import Catalog
@@ -177,3 +177,12 @@ def test_histories_follow_several_steps(spark, data_dir):
         assert r.text.count("\n") == r.row_count and len(r.text.encode()) <= 24000
         found[int(r.collection.removeprefix("accounts:"))] += r.row_count
     assert found == expected
+
+
+def test_changes_are_found_by_digests(spark):
+    schema = "id string, table_name string, text string, metadata map<string,string>"
+    before = spark.createDataFrame([("a", "t", "x", {"k": "1"}), ("b", "t", None, None), ("c", "t", "x", {"k": "1"}), ("d", "t", "x", None)], schema)
+    after = spark.createDataFrame([("a", "t", "x", {"k": "1"}), ("b", "t", "", None), ("c", "t", "x", {"k": "2"}), ("e", "t", "x", None)], schema)
+    found = changes(before, after)
+    assert {r["id"]: r["status"] for r in found.collect()} == {"a": "unchanged", "b": "changed", "c": "changed", "d": "stale", "e": "new"}
+    assert found._jdf.queryExecution().analyzed().toString().count("sha2(") == 4
