@@ -14,15 +14,27 @@ from pyspark.sql import functions as F
 
 from tabletale.operators.corpus import CorpusBuild, union_all
 from tabletale.operators.pack import record_documents, segment_documents
-from tabletale.operators.render import sort_order
+from tabletale.operators.render import render, sort_columns, sort_order
 from tabletale.plans.profiles import TablePlan
 from tabletale.session import reliable_checkpoint
 
 
+def first_rows(build: CorpusBuild, plan: TablePlan, n: int) -> DataFrame:
+    """The first ``n`` rows of a relation in document order, rendered.
+
+    Rows with a key are ordered before they are rendered, so that only these
+    are; without one, the rendered line is part of the order.
+    """
+    if not plan.primary_key:
+        return build.rendered(plan).orderBy(*sort_order(plan)).limit(n)
+    order = [F.col(c).asc_nulls_last() for c in sort_columns(plan)]
+    return render(plan, build.frame(plan).orderBy(*order).limit(n))
+
+
 def first_document(build: CorpusBuild, plan: TablePlan) -> DataFrame:
     """The document with index 0 of a packed relation, from its first rows."""
     o = build.options
-    head = build.rendered(plan).orderBy(*sort_order(plan)).limit(o.batch_size)
+    head = first_rows(build, plan, o.batch_size)
     # At most batch_size rows: one segment, numbered inside one task.
     from pyspark.sql import Window
 
@@ -34,7 +46,7 @@ def first_document(build: CorpusBuild, plan: TablePlan) -> DataFrame:
 
 def memory_sample(build: CorpusBuild, plan: TablePlan) -> DataFrame:
     """The memory line of the row with the smallest primary key."""
-    first = build.rendered(plan).orderBy(*sort_order(plan)).limit(1)
+    first = first_rows(build, plan, 1)
     return first.select(F.lit(f"{plan.qualified_name} (memory sample).md").alias("filename"), F.col("line").alias("text"))
 
 

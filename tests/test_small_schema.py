@@ -10,8 +10,9 @@ import pytest
 
 from tabletale.operators import quality
 from tabletale.operators.corpus import CorpusBuild
-from tabletale.operators.preview import dry_run
+from tabletale.operators.preview import dry_run, first_rows
 from tabletale.operators.quality import validate_source_schemas
+from tabletale.operators.render import sort_order
 from tabletale.plans.profiles import ColumnInfo
 from tabletale.sources.tables import SchemaMismatch, TableSource
 
@@ -95,3 +96,13 @@ def test_previews_are_written_as_files(build, tmp_path):
     written = {p.name: p.read_text() for p in tmp_path.glob("*.md")}
     assert "demo.tags (table definition).md" in files and files.items() <= written.items()
     assert written["demo.people (memory sample).md"].startswith("people/1 is a ")
+
+
+def test_only_the_first_rows_by_key_are_rendered(build):
+    plan = next(p for p in build.plans if p.primary_key)
+    first = first_rows(build, plan, 2)
+    assert first.collect() == build.rendered(plan).orderBy(*sort_order(plan)).limit(2).collect()
+    rendering = first._jdf.queryExecution().analyzed()
+    while rendering.nodeName() == "Project":
+        rendering = rendering.children().head()
+    assert rendering.nodeName() == "GlobalLimit"
