@@ -5,10 +5,13 @@ import random
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from tabletale.llm import archive, decontamination, language_model, line_dedup, notices, packing, page_text, quality, simhash, toxicity
+from tabletale.llm.common import map_texts
 from tabletale.llm.components import connected_components
 
 WORDS = [a + b for a in "ba de ki lo mu ne po ra su ti".split() for b in "n r s l m".split()]
@@ -19,6 +22,20 @@ def prose(seed, n):
     return " ".join(rng.choice(WORDS) for _ in range(n))
 
 
+def test_workers_get_each_text_once(spark):
+    rows = spark.createDataFrame([(1, "one two"), (2, None), (3, "")], "id long, text string")
+
+    def start():
+        return lambda texts: [pa.array([-1 if t is None else len(t) for t in texts], pa.int64())]
+
+    fields = StructType([StructField("size", LongType())])
+    for text in ("text", F.col("text")):
+        sizes = map_texts(rows, text, fields, start)
+        assert {tuple(r) for r in sizes.select("row.id", "row.text", "size").collect()} == {(1, "one two", 7), (2, None, -1), (3, "", 0)}
+    sent = map_texts(rows, "text", fields, start)._jdf.queryExecution().analyzed().children().head().output()
+    assert sent.size() == 1
+
+
 def test_components_of_a_chain_and_a_star(spark):
     edges = [(i, i + 1) for i in range(20)] + [(100, i) for i in range(101, 130)] + [(7, 7)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
