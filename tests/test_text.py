@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tabletale.functions.text import iso_time, js_number, readable_time, value_text
+from tabletale.functions.text import UNTIDY_RUN, iso_time, js_number, readable_time, value_text
 
 
 def test_doubles_print_like_javascript(spark):
@@ -21,6 +21,13 @@ def test_doubles_print_like_javascript(spark):
         assert got[k] == want, (k, got[k], want)
 
 
+def test_single_spaces_are_left_alone(spark):
+    cases = {"a b c": (0, "a b c"), "a  b": (1, "a b"), "a \t b\u3000 c d": (2, "a b c d"), "a\u2009\u2028b \n": (2, "a b"), " a": (0, "a"), "ü\u200bя": (0, "ü\u200bя")}
+    df = spark.createDataFrame([(s,) for s in cases], "s string")
+    got = {r.s: (r.n, r.v) for r in df.select("s", F.regexp_count("s", F.lit(UNTIDY_RUN)).alias("n"), value_text(F.col("s"), T.StringType()).alias("v")).collect()}
+    assert got == cases
+
+
 def test_tidy_collapses_white_space_and_cuts(spark):
     rows = [
         ("a\tb\nc\u00a0d\ufeffe",),
